@@ -86,3 +86,24 @@ def cohort(dob: str | Column, gender: str | Column, unknown: str | None = None)
 def round_half_up(col: str | Column, digits: int, precision: int) -> Column:
     """Round an exact decimal half-up and fix the declared type."""
     return F.round(_c(col), digits).cast(f"decimal({precision},{digits})")
+
+
+def mean_half_up(total: str | Column, count: str | Column, scale: int, digits: int,
+                 precision: int) -> Column:
+    """Exact mean ``total / count`` rounded half-up to ``digits`` decimals.
+
+    ``total`` is an exact decimal sum with ``scale`` decimals.  The rounding
+    is done on unscaled integers with integral division, so no intermediate
+    quotient is rounded first.  Null when ``count`` is zero or null.
+    """
+    dec0 = "decimal(38,0)"
+    num = (_c(total) * F.lit(10 ** scale)).cast(dec0)
+    den = _c(count).cast(dec0)
+    if digits >= scale:
+        num = (num * F.lit(10 ** (digits - scale))).cast(dec0)
+    else:
+        den = (den * F.lit(10 ** (scale - digits))).cast(dec0)
+    half_up = F.call_function("div", (F.abs(num) * 2 + den).cast(dec0), (den * 2).cast(dec0))
+    signed = F.when(num < 0, -half_up).otherwise(half_up)
+    rounded = F.when(den > 0, signed).cast(dec0)
+    return (rounded / F.lit(10 ** digits)).cast(f"decimal({precision},{digits})")

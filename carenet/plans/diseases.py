@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carenet.functions.expressions import contains_ci, date_lit, norm_city, norm_gender, norm_state, norm_text, ratio
+from carenet.operators.scalars import attach
 from carenet.operators.ranking import flag_extremes, keep_max, pick_one, rank_within
 from carenet.plans.paths import treatments, visits
 from carenet.sources.tables import Tables, as_tables, year_filter
@@ -62,20 +63,16 @@ def disease_claim_level(spark: SparkSession, tables: "str | Tables",
                         disease_id: int | None = None) -> DataFrame:
     """Whether each disease's claims are above the mean over claimed diseases.
 
-    The mean is one aggregate over the per-disease counts (one row per
-    disease of the fixed list), attached with a broadcast equi-join.
+    The mean is one aggregate over the per-disease counts, attached to every
+    disease row as a broadcast one-row frame.
     """
     t = as_tables(spark, tables)
     diseases = t.disease.select("diseaseID", "diseaseName")
     per = (treatments(t).groupBy("diseaseID").agg(F.count("claimID").alias("claims"))
            .join(diseases.select("diseaseID"), "diseaseID", "left_semi"))
-    average = (per.where(F.col("claims") > 0)
-                  .agg(F.avg(F.col("claims").cast("double")).alias("average"))
-                  .withColumn("_k", F.lit(1)))
-    out = (diseases.join(per, "diseaseID", "left")
-           .withColumn("claims", F.coalesce("claims", F.lit(0)).cast("long"))
-           .withColumn("_k", F.lit(1))
-           .join(F.broadcast(average), "_k", "inner").drop("_k"))
+    average = per.where(F.col("claims") > 0).agg(F.avg(F.col("claims").cast("double")).alias("average"))
+    out = attach(diseases.join(per, "diseaseID", "left")
+                 .withColumn("claims", F.coalesce("claims", F.lit(0)).cast("long")), average)
     if disease_id is not None:
         out = out.where(F.col("diseaseID") == F.lit(disease_id))
     verdict = F.when(F.col("claims") > F.col("average"), "claimed higher than average") \
