@@ -119,3 +119,12 @@ def years_filter(col: str | Column, years) -> Column:
         part = year_filter(col, y)
         cond = part if cond is None else (cond | part)
     return cond
+
+
+def read_if_exists(spark: SparkSession, path: str) -> "DataFrame | None":
+    """Read a Parquet table, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
