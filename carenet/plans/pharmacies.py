@@ -17,7 +17,8 @@ from carenet.plans.paths import scripts, stock, treatments
 from carenet.sources.schemas import PRODUCT_TYPES
 from carenet.sources.tables import Tables, as_tables, year_filter, years_filter
 
-COUNT = F.count(F.lit(1))
+def _count():
+    return F.count(F.lit(1))
 
 
 def _dated_prescriptions(t: Tables, when: Column | None, pharmacy_known: bool = True) -> DataFrame:
@@ -101,7 +102,7 @@ def underserved_cities(spark: SparkSession, tables: "str | Tables", over: int =
     t = as_tables(spark, tables)
     addr = t.address.select("addressID", norm_city("city").alias("city")).where(F.col("city").isNotNull())
     ph = t.pharmacy.select("pharmacyID", "addressID").join(addr, "addressID", "inner")
-    per_pharmacy = t.prescriptions().groupBy("pharmacyID").agg(COUNT.alias("n"))
+    per_pharmacy = t.prescriptions().groupBy("pharmacyID").agg(_count().alias("n"))
     per_city = (ph.join(per_pharmacy, "pharmacyID", "left")
                   .groupBy("city").agg(F.count_distinct("pharmacyID").alias("pharmacies"),
                                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("prescriptions"))
@@ -120,7 +121,7 @@ def exclusive_prescribers(spark: SparkSession, tables: "str | Tables", years=(20
     pr = _dated_prescriptions(t, years_filter("date", years)).select("prescriptionID", "pharmacyID")
     excl = t.medicine.where(F.col("hospitalExclusive") == "S").select("medicineID")
     return (_lines_of(t, pr).join(excl, "medicineID", "left_semi")
-            .groupBy("pharmacyID").agg(COUNT.alias("lines")))
+            .groupBy("pharmacyID").agg(_count().alias("lines")))
 
 
 def exclusive_stock(spark: SparkSession, tables: "str | Tables") -> DataFrame:
@@ -273,7 +274,7 @@ def top_makers_of_substance(spark: SparkSession, tables: "str | Tables", text: s
     """The ``k`` manufacturers with most products containing a substance."""
     t = as_tables(spark, tables)
     m = t.medicine.where(contains_ci("substanceName", text))
-    counts = m.groupBy("companyName").agg(COUNT.alias("medicines"))
+    counts = m.groupBy("companyName").agg(_count().alias("medicines"))
     return top_k(counts, [F.col("medicines").desc(), F.col("companyName").asc()], k)
 
 
@@ -355,7 +356,7 @@ def top_pharmacies_for_disease(spark: SparkSession, tables: "str | Tables", dise
     t = as_tables(spark, tables)
     s = _disease_scripts(t, disease, years)
     counts = s.groupBy("pharmacyID", "pharmacyName").agg(
-        F.max("diseaseName").alias("diseaseName"), COUNT.alias("prescriptions"))
+        F.max("diseaseName").alias("diseaseName"), _count().alias("prescriptions"))
     return top_k(counts.select("diseaseName", "pharmacyID", "pharmacyName", "prescriptions"),
                  [F.col("prescriptions").desc(), F.col("pharmacyID").asc()], k)
 
@@ -371,7 +372,7 @@ def shared_top_pharmacies(spark: SparkSession, tables: "str | Tables", disease_a
 
     def ranked(disease: str, suffix: str) -> DataFrame:
         c = _disease_scripts(t, disease, years).groupBy("pharmacyID", "pharmacyName") \
-            .agg(COUNT.alias("prescriptions"))
+            .agg(_count().alias("prescriptions"))
         r = _dense_top(c, k, f"rank_{suffix}")
         return r.select("pharmacyID", "pharmacyName", F.col(f"rank_{suffix}").cast("int"),
                         F.col("prescriptions").alias(f"prescriptions_{suffix}"))
@@ -389,7 +390,7 @@ def persistent_top_pharmacies(spark: SparkSession, tables: "str | Tables", disea
     out = None
     for y in years:
         c = _disease_scripts(t, disease, [y]).groupBy("pharmacyID", "pharmacyName") \
-            .agg(COUNT.alias("prescriptions"))
+            .agg(_count().alias("prescriptions"))
         r = _dense_top(c, k, "_rank").select("pharmacyID", "pharmacyName",
                                               F.col("prescriptions").alias(f"prescriptions_{y}"))
         out = r if out is None else out.join(r.drop("pharmacyName"), "pharmacyID", "inner")
@@ -421,10 +422,10 @@ def average_prescription_cost(spark: SparkSession, tables: "str | Tables",
           .join(dated, "treatmentID", "left_semi").select("prescriptionID"))
     priced = t.medicine.where(F.col("maxPrice").isNotNull()).select("medicineID", "maxPrice")
     lines = t.lines().join(pr, "prescriptionID", "left_semi").join(priced, "medicineID", "inner")
-    per = lines.groupBy("prescriptionID").agg(F.sum("maxPrice").alias("_s"), COUNT.alias("_n"))
+    per = lines.groupBy("prescriptionID").agg(F.sum("maxPrice").alias("_s"), _count().alias("_n"))
     per = per.select((F.col("_s").cast("decimal(38,18)") / F.col("_n").cast("decimal(20,0)"))
                      .cast("decimal(38,18)").alias("_mean"))
-    agg = per.agg(F.sum("_mean").cast("decimal(38,18)").alias("_total"), COUNT.alias("_count"))
+    agg = per.agg(F.sum("_mean").cast("decimal(38,18)").alias("_total"), _count().alias("_count"))
     return agg.select(mean_half_up("_total", "_count", 18, 3, 15).alias("cost"))
 
 
@@ -436,6 +437,6 @@ def average_stock_price(spark: SparkSession, tables: "str | Tables",
     priced = t.medicine.where(F.col("maxPrice").isNotNull()).select("medicineID", "maxPrice")
     lines = cur.join(priced, "medicineID", "inner")
     unit100 = F.col("maxPrice") * (F.lit(100) - F.col("discount")).cast("decimal(10,0)")
-    agg = lines.agg(F.sum(unit100).alias("_total100"), COUNT.alias("_count"))
+    agg = lines.agg(F.sum(unit100).alias("_total100"), _count().alias("_count"))
     return agg.select(mean_half_up(F.col("_total100") * F.lit(0.01).cast("decimal(2,2)"),
                                    "_count", 4, 3, 15).alias("cost"))
