@@ -440,3 +440,249 @@ def average_stock_price(spark: SparkSession, tables: "str | Tables",
     agg = lines.agg(F.sum(unit100).alias("_total100"), _count().alias("_count"))
     return agg.select(mean_half_up(F.col("_total100") * F.lit(0.01).cast("decimal(2,2)"),
                                    "_count", 4, 3, 15).alias("cost"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ----------
+
+_CUR = """SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY pharmacyID, medicineID ORDER BY seq DESC) AS rn FROM keep)
+  WHERE rn = 1"""
+_STOCK = f"""cur AS ({_CUR}),
+s AS (SELECT cur.*, ph.pharmacyName, ph.phone, m.* EXCLUDE (medicineID)
+      FROM cur JOIN pharmacy ph USING (pharmacyID) JOIN medicine m USING (medicineID))"""
+_PR = "SELECT DISTINCT prescriptionID, pharmacyID, treatmentID FROM prescription"
+_LINES = "SELECT DISTINCT * FROM contain"
+
+
+def _dated(years: str) -> str:
+    return f"""pr AS (SELECT * FROM ({_PR}) WHERE pharmacyID IN (SELECT pharmacyID FROM pharmacy)
+           AND treatmentID IN (SELECT treatmentID FROM treatment WHERE year(date) IN ({years})))"""
+
+
+INVENTORY_VALUE_SQL = f"""
+WITH {_STOCK}
+SELECT pharmacyID, pharmacyName, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(round(sum(quantity * maxPrice), 2) AS DECIMAL(38,2)) AS retail_value,
+       CAST(round(sum(quantity * maxPrice * (100 - discount)) * 0.01, 2) AS DECIMAL(38,2)) AS discounted_value
+FROM s GROUP BY 1, 2
+"""
+
+INVENTORY_VALUE_LINES_SQL = f"""
+WITH {_STOCK}
+SELECT pharmacyID, medicineID, quantity, maxPrice, discount,
+       CAST(round(quantity * maxPrice * (100 - discount) * 0.01, 2) AS DECIMAL(38,2)) AS value
+FROM s
+"""
+
+MEDICINES_PER_PRESCRIPTION_SQL = f"""
+WITH pr AS (SELECT * FROM ({_PR}) WHERE pharmacyID IN (SELECT pharmacyID FROM pharmacy)
+            AND treatmentID IN (SELECT treatmentID FROM treatment)),
+n AS (SELECT c.prescriptionID, count(DISTINCT c.medicineID) AS n FROM contain c
+      JOIN medicine m USING (medicineID) GROUP BY 1)
+SELECT pr.pharmacyID, ph.pharmacyName, max(n) AS max_medicines, min(n) AS min_medicines, avg(n) AS avg_medicines
+FROM pr JOIN n USING (prescriptionID) JOIN pharmacy ph USING (pharmacyID) GROUP BY 1, 2
+"""
+
+PRESCRIPTION_QUANTITY_STATS_SQL = f"""
+WITH pr AS (SELECT * FROM ({_PR}) WHERE pharmacyID IN (SELECT pharmacyID FROM pharmacy)), l AS ({_LINES})
+SELECT pr.pharmacyID, prescriptionID, CAST(sum(quantity) AS BIGINT) AS total, max(quantity) AS max_quantity,
+       min(quantity) AS min_quantity, avg(quantity) AS avg_quantity
+FROM pr JOIN l USING (prescriptionID) GROUP BY 1, 2
+"""
+
+UNDERSERVED_CITIES_SQL = f"""
+WITH ph AS (SELECT p.pharmacyID, lower(trim(a.city)) AS city FROM pharmacy p JOIN address a USING (addressID)
+            WHERE a.city IS NOT NULL),
+pr AS ({_PR}),
+c AS (SELECT city, count(DISTINCT ph.pharmacyID) AS pharmacies, count(DISTINCT pr.prescriptionID) AS prescriptions
+      FROM ph LEFT JOIN pr USING (pharmacyID) GROUP BY 1)
+SELECT city, pharmacies, prescriptions, pharmacies / prescriptions AS ratio FROM c
+WHERE prescriptions > 100 ORDER BY ratio, city LIMIT 3
+"""
+
+EXCLUSIVE_PRESCRIBERS_SQL = f"""
+WITH {_dated('2021, 2022')}, l AS ({_LINES})
+SELECT pr.pharmacyID, count(*) AS lines FROM pr JOIN l USING (prescriptionID) JOIN medicine m USING (medicineID)
+WHERE m.hospitalExclusive = 'S' GROUP BY 1
+"""
+
+EXCLUSIVE_STOCK_SQL = f"""
+WITH {_STOCK}
+SELECT pharmacyID, pharmacyName, medicineID, productName, quantity FROM s WHERE hospitalExclusive = 'S'
+"""
+
+TAXED_QUANTITY_BY_PHARMACY_SQL = f"""
+WITH ph AS (SELECT p.* FROM pharmacy p JOIN address a USING (addressID) WHERE upper(trim(a.state)) = 'AZ'),
+pr AS (SELECT * FROM ({_PR}) WHERE treatmentID IN (SELECT treatmentID FROM treatment WHERE year(date) = 2021)),
+l AS ({_LINES})
+SELECT ph.pharmacyID, ph.pharmacyName, CAST(sum(l.quantity) AS BIGINT) AS quantity
+FROM ph JOIN pr USING (pharmacyID) JOIN l USING (prescriptionID) JOIN medicine m USING (medicineID)
+WHERE m.taxCriteria = 'I' GROUP BY 1, 2
+"""
+
+MEDICINE_TYPES_BY_TAX_SQL = """
+SELECT medicineID, CASE productType WHEN 1 THEN 'Generic' WHEN 2 THEN 'Patent' WHEN 3 THEN 'Reference'
+                   WHEN 4 THEN 'Similar' WHEN 5 THEN 'New' WHEN 6 THEN 'Specific' END AS product_type
+FROM medicine
+WHERE (taxCriteria = 'I' AND productType IN (1, 2, 3)) OR (taxCriteria = 'II' AND productType IN (4, 5, 6))
+"""
+
+STOCKED_MEDICINE_TYPES_SQL = f"""
+WITH {_STOCK}
+SELECT pharmacyID, medicineID, productName,
+       CASE productType WHEN 1 THEN 'generic' WHEN 2 THEN 'patent' WHEN 3 THEN 'reference' WHEN 4 THEN 'similar'
+            WHEN 5 THEN 'new' WHEN 6 THEN 'specific' WHEN 7 THEN 'biological' WHEN 8 THEN 'dinamized' END
+         AS product_category,
+       CASE WHEN productType IN (1, 2, 3) THEN 'I' WHEN productType IN (4, 5, 6) THEN 'II' END AS tax_category
+FROM s WHERE lower(trim(pharmacyName)) = 'harborline mail pharmacy'
+"""
+
+_SIZE = f"""ph AS (SELECT * FROM pharmacy WHERE lower(trim(pharmacyName)) = 'bellwether apothecary'),
+pr AS ({_PR}), l AS ({_LINES}),
+q AS (SELECT ph.pharmacyID, ph.pharmacyName, pr.prescriptionID, CAST(sum(l.quantity) AS BIGINT) AS quantity
+      FROM ph JOIN pr USING (pharmacyID) JOIN l USING (prescriptionID) GROUP BY 1, 2, 3)"""
+_TAG = """CASE WHEN quantity < 20 THEN 'low quantity' WHEN quantity < 50 THEN 'Medium Quantity'
+            ELSE 'High Quantity' END"""
+
+PRESCRIPTION_SIZE_TAGS_SQL = f"""
+WITH {_SIZE}
+SELECT pharmacyID, pharmacyName, prescriptionID, quantity, {_TAG} AS tag FROM q
+"""
+
+PRESCRIPTION_SIZE_TAGS_COMPACT_SQL = f"""
+WITH {_SIZE}
+SELECT prescriptionID, quantity, {_TAG} AS tag FROM q
+"""
+
+STOCK_DISCOUNT_MISMATCH_SQL = f"""
+WITH {_STOCK}
+SELECT pharmacyID, pharmacyName, medicineID, quantity,
+       CASE WHEN quantity < 1000 THEN 'low quantity' WHEN quantity >= 7500 THEN 'High Quantity' END AS quantity_tag,
+       discount, CASE WHEN discount >= 30 THEN 'High' WHEN discount = 0 THEN 'None' END AS discount_tag
+FROM s WHERE lower(trim(pharmacyName)) = 'quillon drugs'
+  AND ((quantity < 1000 AND discount >= 30) OR (quantity >= 7500 AND discount = 0))
+"""
+
+EXCLUSIVE_PRICE_OUTLIERS_SQL = """
+WITH st AS (SELECT sum(maxPrice) AS total, count(*) AS n FROM medicine WHERE maxPrice IS NOT NULL),
+c AS (SELECT m.medicineID, m.productName, m.maxPrice,
+             CASE WHEN m.maxPrice * st.n * 2 < st.total THEN 'Affordable'
+                  WHEN m.maxPrice * st.n > st.total * 2 THEN 'costly' END AS tag
+      FROM medicine m, st WHERE m.hospitalExclusive = 'S')
+SELECT * FROM c WHERE tag IS NOT NULL
+"""
+
+PRESCRIPTIONS_BY_YEAR_SQL = f"""
+WITH pr AS ({_PR}), t AS (SELECT DISTINCT * FROM treatment)
+SELECT ph.pharmacyID, ph.pharmacyName, d.diseaseID, d.diseaseName,
+       count_if(year(t.date) = 2021) AS in_2021, count_if(year(t.date) = 2022) AS in_2022
+FROM pr JOIN t USING (treatmentID) JOIN pharmacy ph ON ph.pharmacyID = pr.pharmacyID
+JOIN disease d ON d.diseaseID = t.diseaseID
+WHERE year(t.date) IN (2021, 2022) GROUP BY 1, 2, 3, 4
+"""
+
+EXCLUSIVE_SHARE_SQL = f"""
+WITH {_dated('2022')}, l AS ({_LINES}),
+x AS (SELECT pr.pharmacyID, CAST(sum(l.quantity) AS BIGINT) AS quantity,
+             CAST(coalesce(sum(CASE WHEN m.hospitalExclusive = 'S' THEN l.quantity END), 0) AS BIGINT)
+               AS exclusive_quantity
+      FROM pr JOIN l USING (prescriptionID) JOIN medicine m USING (medicineID) GROUP BY 1)
+SELECT x.pharmacyID, ph.pharmacyName, quantity, exclusive_quantity,
+       100.0 * exclusive_quantity / NULLIF(quantity, 0) AS pct
+FROM x JOIN pharmacy ph USING (pharmacyID)
+"""
+
+TOP_MAKERS_OF_SUBSTANCE_SQL = """
+SELECT companyName, count(*) AS medicines FROM medicine WHERE lower(substanceName) LIKE '%ranitidin%'
+GROUP BY 1 ORDER BY medicines DESC, companyName LIMIT 3
+"""
+
+TOP_STOCKISTS_OF_SUBSTANCE_SQL = f"""
+WITH {_STOCK}
+SELECT pharmacyID, pharmacyName, CAST(sum(quantity) AS BIGINT) AS units FROM s
+WHERE lower(substanceName) LIKE '%ranitidin%' GROUP BY 1, 2 ORDER BY units DESC, pharmacyID LIMIT 3
+"""
+
+MEDICINE_PRICE_EXTREMES_SQL = """
+SELECT medicineID, companyName, productName, description, maxPrice,
+       CASE WHEN maxPrice > 1000 THEN 'pricey' ELSE 'affordable' END AS category
+FROM medicine WHERE maxPrice > 1000 OR maxPrice < 5
+"""
+
+STOCKED_PRICE_EXTREMES_SQL = f"""
+WITH {_STOCK}
+SELECT pharmacyID, pharmacyName, medicineID, productName, maxPrice,
+       CASE WHEN maxPrice > 1000 THEN 'pricey' ELSE 'affordable' END AS category
+FROM s WHERE maxPrice > 1000 OR maxPrice < 5
+"""
+
+LARGE_PRESCRIPTIONS_SQL = f"""
+WITH pr AS ({_PR}), l AS ({_LINES}),
+tot AS (SELECT pr.pharmacyID, pr.prescriptionID, pr.treatmentID, CAST(sum(l.quantity) AS BIGINT) AS quantity
+        FROM pr JOIN l USING (prescriptionID) GROUP BY 1, 2, 3)
+SELECT pharmacyID, prescriptionID, quantity FROM tot
+WHERE treatmentID IN (SELECT treatmentID FROM treatment WHERE year(date) = 2022)
+  AND quantity * (SELECT count(*) FROM tot) > (SELECT sum(quantity) FROM tot)
+"""
+
+LARGE_PRESCRIPTIONS_IN_YEAR_SQL = f"""
+WITH pr AS ({_PR}), l AS ({_LINES}),
+tot AS (SELECT pr.pharmacyID, pr.prescriptionID, CAST(sum(l.quantity) AS BIGINT) AS quantity
+        FROM pr JOIN l USING (prescriptionID)
+        WHERE pr.treatmentID IN (SELECT treatmentID FROM treatment WHERE year(date) = 2022) GROUP BY 1, 2)
+SELECT pharmacyID, prescriptionID, quantity FROM tot
+WHERE quantity * (SELECT count(*) FROM tot) > (SELECT sum(quantity) FROM tot)
+"""
+
+_DISEASE_SCRIPTS = f"""pr AS ({_PR}), t AS (SELECT DISTINCT * FROM treatment),
+ds AS (SELECT pr.prescriptionID, ph.pharmacyID, ph.pharmacyName, d.diseaseName, year(t.date) AS yr
+       FROM pr JOIN t USING (treatmentID) JOIN pharmacy ph ON ph.pharmacyID = pr.pharmacyID
+       JOIN disease d ON d.diseaseID = t.diseaseID WHERE year(t.date) IN (2021, 2022))"""
+
+TOP_PHARMACIES_FOR_DISEASE_SQL = f"""
+WITH {_DISEASE_SCRIPTS}
+SELECT max(diseaseName) AS diseaseName, pharmacyID, pharmacyName, count(*) AS prescriptions
+FROM ds WHERE lower(trim(diseaseName)) = 'asthma' GROUP BY 2, 3 ORDER BY prescriptions DESC, pharmacyID LIMIT 3
+"""
+
+SHARED_TOP_PHARMACIES_SQL = f"""
+WITH {_DISEASE_SCRIPTS},
+c AS (SELECT lower(trim(diseaseName)) AS dn, pharmacyID, pharmacyName, count(*) AS prescriptions
+      FROM ds GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY dn ORDER BY prescriptions DESC) AS INT) AS rk FROM c)
+SELECT a.pharmacyID, a.pharmacyName, a.rk AS rank_a, a.prescriptions AS prescriptions_a,
+       b.rk AS rank_b, b.prescriptions AS prescriptions_b
+FROM r a JOIN r b ON a.pharmacyID = b.pharmacyID
+WHERE a.dn = 'asthma' AND b.dn = 'psoriasis' AND a.rk <= 3 AND b.rk <= 3
+"""
+
+PERSISTENT_TOP_PHARMACIES_SQL = f"""
+WITH {_DISEASE_SCRIPTS},
+c AS (SELECT yr, pharmacyID, pharmacyName, count(*) AS prescriptions FROM ds
+      WHERE lower(trim(diseaseName)) = 'asthma' GROUP BY 1, 2, 3),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY yr ORDER BY prescriptions DESC) AS rk FROM c)
+SELECT a.pharmacyID, a.pharmacyName, a.prescriptions AS prescriptions_2021, b.prescriptions AS prescriptions_2022
+FROM r a JOIN r b ON a.pharmacyID = b.pharmacyID
+WHERE a.yr = 2021 AND b.yr = 2022 AND a.rk <= 3 AND b.rk <= 3
+"""
+
+FIND_PHARMACIES_SQL = f"""
+WITH {_STOCK}
+SELECT pharmacyID, pharmacyName, phone, medicineID FROM s WHERE lower(trim(productName)) = 'calmora 20 mg tablets'
+"""
+
+AVERAGE_PRESCRIPTION_COST_SQL = f"""
+WITH pr AS (SELECT * FROM ({_PR}) WHERE pharmacyID = 1099511627777
+            AND treatmentID IN (SELECT treatmentID FROM treatment WHERE year(date) = 2022)),
+l AS ({_LINES}),
+per AS (SELECT pr.prescriptionID, avg(m.maxPrice) AS mean_price
+        FROM pr JOIN l USING (prescriptionID) JOIN medicine m USING (medicineID)
+        WHERE m.maxPrice IS NOT NULL GROUP BY 1)
+SELECT CAST(round(avg(mean_price), 3) AS DECIMAL(15,3)) AS cost FROM per
+"""
+
+AVERAGE_STOCK_PRICE_SQL = f"""
+WITH cur AS ({_CUR})
+SELECT CAST(round(avg(m.maxPrice * (100 - cur.discount) * 0.01), 3) AS DECIMAL(15,3)) AS cost
+FROM cur JOIN medicine m USING (medicineID) WHERE cur.pharmacyID = 1099511627777 AND m.maxPrice IS NOT NULL
+"""
