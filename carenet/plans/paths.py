@@ -43,11 +43,13 @@ def visits(t: Tables, when: Column | None = None, address: bool = False,
     pts = t.patients().select("patientID", "personName",
                               norm_gender("gender").alias("gender"),
                               F.col("gender").alias("raw_gender"), "addressID", "dob")
-    out = tr.join(pts, "patientID", "inner")
     if address:
+        # Patients meet their addresses first (person-sized), so treatments
+        # are shuffled once, on patientID, rather than again on addressID.
         addr = t.address.select("addressID", norm_state("state").alias("state"),
                                 norm_city("city").alias("city"))
-        out = out.join(addr, "addressID", "inner")
+        pts = pts.join(addr, "addressID", "inner")
+    out = tr.join(pts, "patientID", "inner")
     if disease:
         out = out.join(t.disease.select("diseaseID", "diseaseName"), "diseaseID", "inner")
     return out

@@ -39,6 +39,25 @@ def latest_by(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
               .select(*keys, *[F.col("_row")[c].alias(c) for c in others]))
 
 
+class _LazyFrames(dict):
+    """Table name -> DataFrame, opening each Parquet table on first use only."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self._spark, self._folder = spark, folder
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise KeyError(name)
+        path = os.path.join(self._folder, f"{name}.parquet")
+        df = self._spark.read.schema(SCHEMAS[name]).parquet(path)
+        self[name] = df
+        return df
+
+    def __contains__(self, name: object) -> bool:
+        return name in SCHEMAS
+
+
 @dataclass
 class Tables:
     """Lazily read health network tables, with cleaned views on top."""
@@ -48,12 +67,8 @@ class Tables:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Read ``<folder>/<table>.parquet`` for every table, declared schema."""
-        raw = {}
-        for name in TABLE_NAMES:
-            path = os.path.join(folder, f"{name}.parquet")
-            raw[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
-        return cls(spark, raw)
+        """Tables at ``<folder>/<table>.parquet``, declared schemas, opened on first use."""
+        return cls(spark, _LazyFrames(spark, folder))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
@@ -82,7 +97,13 @@ class Tables:
         return self.raw["prescription"].dropDuplicates(["prescriptionID"])
 
     def lines(self) -> DataFrame:
-        return self.raw["contain"].distinct()
+        """Distinct prescription lines, hash-partitioned by prescriptionID.
+
+        Partitioning on prescriptionID first satisfies both the dedupe and
+        every later join or aggregate on prescriptionID, so the largest table
+        is shuffled once instead of twice.
+        """
+        return self.raw["contain"].repartition("prescriptionID").distinct()
 
     def plans(self) -> DataFrame:
         return latest_by(self.raw["insuranceplan"], ["uin"], "dump_line")
