@@ -78,6 +78,14 @@ def test_stock_change_log_matches_replay(spark):
     assert total == 100 - 700
 
 
+def test_stock_changes_same_for_any_seq_bucket(spark):
+    records = bundle(spark, keep=_records()).keep.dropDuplicates(["seq"])
+    want = _brute_changes(_records())
+    for width in (1, 2, 3, 1 << 20):
+        got = sorted((tuple(r) for r in stock.stock_changes(records, width).collect()), key=lambda x: x[2])
+        assert got == want, width
+
+
 def _write_batches(spark, rows, schema_table, folder, batches, prefix="b"):
     from carenet.sources.schemas import SCHEMAS
     for i, chunk in enumerate(batches):
