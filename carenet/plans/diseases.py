@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carenet.functions.expressions import contains_ci, date_lit, norm_city, norm_gender, norm_state, norm_text, ratio
+from carenet.functions.expressions import contains_ci, date_lit, norm_gender, norm_state, norm_text, ratio
 from carenet.operators.scalars import attach
 from carenet.operators.ranking import flag_extremes, keep_max, pick_one, rank_within
 from carenet.plans.paths import treatments, visits
 from carenet.sources.tables import Tables, as_tables, year_filter
 
+
 def _count():
     return F.count(F.lit(1))
 
@@ -99,10 +100,6 @@ def household_clusters(spark: SparkSession, tables: "str | Tables") -> DataFrame
     return homes.groupBy("diseaseID", "diseaseName").agg(_count().alias("households"))
 
 
-def _state_match(state: str):
-    return norm_state("state") == F.lit(state.strip().upper())
-
-
 def _city_disease_counts(t: Tables, state: str | None = None) -> DataFrame:
     v = visits(t, address=True, disease=True).where(F.col("city").isNotNull())
     if state is not None:

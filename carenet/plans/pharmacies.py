@@ -17,6 +17,7 @@ from carenet.plans.paths import scripts, stock, treatments
 from carenet.sources.schemas import PRODUCT_TYPES
 from carenet.sources.tables import Tables, as_tables, year_filter, years_filter
 
+
 def _count():
     return F.count(F.lit(1))
 
