@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carenet.functions.expressions import contains_ci, date_lit, norm_gender, norm_state, norm_text, ratio
+from carenet.functions.expressions import contains_ci, date_lit, norm_gender, norm_text, ratio
 from carenet.operators.scalars import attach
 from carenet.operators.ranking import flag_extremes, keep_max, pick_one, rank_within
 from carenet.plans.paths import treatments, visits

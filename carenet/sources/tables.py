@@ -142,10 +142,15 @@ def years_filter(col: str | Column, years) -> Column:
     return cond
 
 
-def read_if_exists(spark: SparkSession, path: str) -> "DataFrame | None":
-    """Read a Parquet table, or None when nothing has been written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> "DataFrame | None":
+    """Read a Parquet table, or None when nothing has been written there yet.
+
+    With ``schema`` (partition columns included) folders holding no data
+    files, such as those of empty micro-batches, read as empty.
+    """
     from pyspark.errors import AnalysisException
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
