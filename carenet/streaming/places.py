@@ -31,6 +31,8 @@ from carenet.sources.schemas import SCHEMAS
 from carenet.sources.tables import Tables, as_tables, read_if_exists
 
 LOG_COLUMNS = ["placeID", "placeName", "placeType", "place_key", "timeAdded"]
+STREAM_LOG_SCHEMA = ("placeID bigint, placeName string, placeType string, place_key string, "
+                     "timeAdded timestamp, batch int")
 
 
 def place_sightings(addresses: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def places_added(spark: SparkSession, tables: "str | Tables", log_path: str | No
 
 def _earlier_batches(spark: SparkSession, log_path: str, before: int) -> DataFrame | None:
     """Log rows written by micro-batches numbered below ``before``."""
-    rows = read_if_exists(spark, log_path)
+    rows = read_if_exists(spark, log_path, STREAM_LOG_SCHEMA)
     if rows is None:
         return None
     return rows.where(F.col("batch") < before).drop("batch")
@@ -146,7 +148,7 @@ def run_places_stream(spark: SparkSession, source_folder: str, log_path: str, ch
 
 def read_places_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The current places log written by the stream: one row per place."""
-    rows = read_if_exists(spark, log_path)
+    rows = read_if_exists(spark, log_path, STREAM_LOG_SCHEMA)
     return current_places(rows.drop("batch"))
 
 
