@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carenet.operators.scalars import attach
-from carenet.plans import diseases, insurance, patients, pharmacies, quality, totals
+from carenet.plans import diseases, insurance, patients, pharmacies, quality, totals, trends
 from carenet.session import checkpoint_root, scratch_path
 from carenet.sources.schemas import FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, TABLE_NAMES
 from carenet.sources.tables import Tables, as_tables, latest_by
@@ -160,6 +160,8 @@ REPORTS = {
     "conform_columns": quality.conform_columns,
     "check_unique_keys": quality.check_unique_keys,
     "check_foreign_keys": quality.check_foreign_keys,
+    "claim_balance_by_state_year": trends.claim_balance_by_state_year,
+    "stock_movements_by_pharmacy_month": trends.stock_movements_by_pharmacy_month,
 }
 
 
