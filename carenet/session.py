@@ -65,6 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; "
+                               "checkpoints must survive the loss of any executor")
         configured = tempfile.mkdtemp(prefix="carenet-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
