@@ -23,6 +23,7 @@ from carenet.operators.scalars import attach
 from carenet.sources.schemas import SCHEMAS
 
 BOM = "﻿"
+NULL_MARKER = "\u0000"
 
 
 def flat_schema(table: str) -> T.StructType:
@@ -57,6 +58,10 @@ def read_csv_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     return (spark.read.schema(flat_schema(table))
             .option("header", True).option("enforceSchema", False)
             .option("encoding", "UTF-8").option("quote", '"').option("escape", '"')
+            # An unquoted empty field is null and a quoted "" is empty text:
+            # the parser hands unquoted empties over as the null marker, so it
+            # must differ from "", the value quoted empties arrive as.
+            .option("nullValue", NULL_MARKER).option("emptyValue", "")
             .option("multiLine", True).option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd")
             .csv(path))
