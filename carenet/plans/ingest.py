@@ -162,6 +162,7 @@ REPORTS = {
     "check_foreign_keys": quality.check_foreign_keys,
     "claim_balance_by_state_year": trends.claim_balance_by_state_year,
     "stock_movements_by_pharmacy_month": trends.stock_movements_by_pharmacy_month,
+    "unclaimed_prescriptions_by_year": trends.unclaimed_prescriptions_by_year,
 }
 
 
