@@ -74,11 +74,9 @@ def ingest_clean_snapshot(spark: SparkSession, tables: "str | Tables", out_path:
         clean.write.mode("overwrite").parquet(os.path.join(out, "clean", f"{name}.parquet"))
         bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"{name}.parquet"))
         read = t.raw[name].agg(F.count(F.lit(1)).alias("rows_read"))
-        written = spark.read.parquet(os.path.join(out, "clean", f"{name}.parquet")) \
-            .agg(F.count(F.lit(1)).alias("rows_written"))
-        held = spark.read.parquet(os.path.join(out, "quarantine", f"{name}.parquet")) \
-            .agg(F.count(F.lit(1)).alias("rows_quarantined"))
-        rows.append(attach(attach(read, written), held).select(F.lit(name).alias("table_name"), "*"))
+        split = flagged.agg(F.count_if(F.size("failed_rules") == 0).alias("rows_written"),
+                            F.count_if(F.size("failed_rules") > 0).alias("rows_quarantined"))
+        rows.append(attach(read, split).select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, rows)
 
 
