@@ -66,7 +66,7 @@ def disease_claim_level(spark: SparkSession, tables: "str | Tables",
     """Whether each disease's claims are above the mean over claimed diseases.
 
     The mean is one aggregate over the per-disease counts, attached to every
-    disease row as a broadcast one-row frame.
+    disease row as a scalar subquery.
     """
     t = as_tables(spark, tables)
     diseases = t.disease.select("diseaseID", "diseaseName")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carenet.operators.sequence import assign_ids
-from carenet.plans import diseases, patients, pharmacies
+from carenet.plans import diseases, ingest, patients
 from carenet.plans.paths import visits
 from carenet.sources.tables import Tables
 
@@ -36,10 +36,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [diseases.top_disease_per_city, pharmacies.exclusive_share,
-                                    patients.treatments_by_age_band, diseases.disease_extreme_pairs])
-def test_reports_have_no_cartesian_product_or_python(spark, sf001, report):
-    plan = _plan(report(spark, sf001))
+@pytest.mark.parametrize("name", sorted(ingest.REPORTS))
+def test_reports_have_no_cartesian_product_or_python(spark, sf001, name):
+    plan = _plan(ingest.REPORTS[name](spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
