@@ -60,8 +60,9 @@ def ingest_clean_snapshot(spark: SparkSession, tables: "str | Tables", out_path:
 
     Layout: ``<out>/clean/<table>.parquet`` (the source columns, unchanged)
     and ``<out>/quarantine/<table>.parquet`` (plus table_name and
-    failed_rules).  Reruns overwrite only folders under ``out_path``, which
-    is never an input of the job, and produce identical tables.
+    failed_rules).  ``out_path`` must be a new folder (the default is a fresh
+    folder under the checkpoint root): the job never writes over or deletes
+    existing data, and a rerun into a new folder produces identical tables.
     """
     t = as_tables(spark, tables)
     checkpoint_root(spark)
@@ -71,8 +72,8 @@ def ingest_clean_snapshot(spark: SparkSession, tables: "str | Tables", out_path:
         flagged = _flag(t, name, _deduplicated(t, name)).checkpoint(eager=True)
         clean = flagged.where(F.size("failed_rules") == 0).drop("failed_rules")
         bad = flagged.where(F.size("failed_rules") > 0).withColumn("table_name", F.lit(name))
-        clean.write.mode("overwrite").parquet(os.path.join(out, "clean", f"{name}.parquet"))
-        bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"{name}.parquet"))
+        clean.write.mode("errorifexists").parquet(os.path.join(out, "clean", f"{name}.parquet"))
+        bad.write.mode("errorifexists").parquet(os.path.join(out, "quarantine", f"{name}.parquet"))
         read = t.raw[name].agg(F.count(F.lit(1)).alias("rows_read"))
         split = flagged.agg(F.count_if(F.size("failed_rules") == 0).alias("rows_written"),
                             F.count_if(F.size("failed_rules") > 0).alias("rows_quarantined"))
@@ -167,8 +168,9 @@ REPORTS = {
 def nightly_report_refresh(spark: SparkSession, tables: "str | Tables", out_path: str | None = None) -> DataFrame:
     """Ingest a clean snapshot, run every report on it and write each result.
 
-    Results go to ``<out>/reports/<report>``; returns one row per report
-    with the folder and the number of rows written.
+    Results go to ``<out>/reports/<report>`` under a new folder ``out_path``
+    (default: a fresh folder under the checkpoint root); returns one row per
+    report with the folder and the number of rows written.
     """
     out = out_path or scratch_path(spark, "nightly")
     ingest_clean_snapshot(spark, tables, out).collect()
@@ -176,7 +178,7 @@ def nightly_report_refresh(spark: SparkSession, tables: "str | Tables", out_path
     summary = []
     for name, report in REPORTS.items():
         folder = os.path.join(out, "reports", name)
-        report(spark, clean).write.mode("overwrite").parquet(folder)
+        report(spark, clean).write.mode("errorifexists").parquet(folder)
         summary.append(spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(name).alias("report"), F.lit(folder).alias("path"), "rows"))
     return reduce(DataFrame.unionByName, summary)

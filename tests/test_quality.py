@@ -75,7 +75,7 @@ def test_check_foreign_keys_matches_pandas(spark, odd):
 
 
 def test_ingest_counts_add_up(spark, odd, tmp_path):
-    rows = {r["table_name"]: r for r in ingest.ingest_clean_snapshot(spark, odd, str(tmp_path)).collect()}
+    rows = {r["table_name"]: r for r in ingest.ingest_clean_snapshot(spark, odd, str(tmp_path / "first")).collect()}
     frames = _frames(odd)
     for name, df in frames.items():
         df = _hashable(df).drop_duplicates()
@@ -84,5 +84,6 @@ def test_ingest_counts_add_up(spark, odd, tmp_path):
         r = rows[name]
         assert r["rows_read"] == len(frames[name])
         assert r["rows_written"] + r["rows_quarantined"] == len(df), name
-    again = {r["table_name"]: tuple(r) for r in ingest.ingest_clean_snapshot(spark, odd, str(tmp_path)).collect()}
+    again = {r["table_name"]: tuple(r)
+             for r in ingest.ingest_clean_snapshot(spark, odd, str(tmp_path / "again")).collect()}
     assert again == {k: tuple(v) for k, v in rows.items()}
