@@ -149,6 +149,8 @@ def run_places_stream(spark: SparkSession, source_folder: str, log_path: str, ch
 def read_places_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The current places log written by the stream: one row per place."""
     rows = read_if_exists(spark, log_path, STREAM_LOG_SCHEMA)
+    if rows is None:
+        rows = spark.createDataFrame([], STREAM_LOG_SCHEMA)
     return current_places(rows.drop("batch"))
 
 
