@@ -173,7 +173,7 @@ def nightly_report_refresh(spark: SparkSession, tables: "str | Tables", out_path
     report with the folder and the number of rows written.
     """
     out = out_path or scratch_path(spark, "nightly")
-    ingest_clean_snapshot(spark, tables, out).collect()
+    ingest_clean_snapshot(spark, tables, out)
     clean = Tables.load(spark, os.path.join(out, "clean"))
     summary = []
     for name, report in REPORTS.items():
