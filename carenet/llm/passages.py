@@ -76,7 +76,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     """
     rows = numbered(docs, text_col)
     texts = rows.select("rid", "text")
-    blocks = stage(recurring(texts.withColumn("extra", F.lit(None).cast("array<binary>")), block_seeds(window)), "blocks")
+    blocks = stage(recurring(texts.withColumn("extra", F.lit(None).cast("binary")), block_seeds(window)), "blocks")
     windows = stage(recurring(texts.join(blocks, "rid"), window_seeds(window)), "windows")
     schema = T.StructType([rows.schema["row"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("kept", T.StringType())])
@@ -91,7 +91,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
             yield pa.RecordBatch.from_arrays([batch["row"], *(pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.string())))],
                                              schema.names)
 
-    return rows.join(windows, "rid", "left").select("row", "text", "extra").mapInArrow(cut, schema)
+    return rows.drop("text").join(windows, "rid", "left").select("row", F.col(f"row.`{text_col}`").alias("text"), "extra").mapInArrow(cut, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 PACK = 1 << 20  # pieces packed together
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -108,8 +107,41 @@ def _packs(seeder: Seeder, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cells with recurring pieces, from packs sorted by bucket."""
+def addressed(ids: np.ndarray, cells: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Answers for documents as one pack for each bucket of document ids."""
+    pairs = np.unique(np.stack([ids % buckets, ids, cells], axis=1), axis=0)
+    cuts = np.flatnonzero(np.diff(pairs[:, 0])) + 1
+    packs = [pack(p[:, 1], p[:, 2].astype(np.uint32)) for p in np.split(pairs, cuts)]
+    return pa.RecordBatch.from_arrays([pa.array(pairs[np.append(0, cuts), 0]), pa.array(packs, pa.binary())], ["bucket", "pieces"])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with all its cells, from answers sorted by bucket."""
+    def told(packs):
+        pairs = np.unique(np.stack([np.concatenate(c).astype(np.int64) for c in zip(*packs)], axis=1), axis=0)
+        cuts = np.flatnonzero(np.diff(pairs[:, 0])) + 1
+        return pa.RecordBatch.from_arrays(
+            [pa.array(pairs[np.append(0, cuts), 0]), pa.array([pack(c.astype(np.uint32)) for c in np.split(pairs[:, 1], cuts)], pa.binary())], ["rid", "extra"])
+
+    now, packs = None, []
+    for batch in batches:
+        for bucket, pieces in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if bucket != now and packs:
+                yield told(packs)
+                packs = []
+            now = bucket
+            packs.append(unpack(pieces.as_py()))
+    if packs:
+        yield told(packs)
+
+
+def by_document(answers: DataFrame, partitions: int) -> DataFrame:
+    """``rid`` and ``extra`` (its cells, packed) from packs of answers."""
+    return answers.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(_gather, "rid long, extra binary")
+
+
+def _meet(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Answers about the recurring pieces in packs sorted by bucket."""
     def settle(packs):
         ids = np.concatenate([p[0] for p in packs])
         starts = np.cumsum([0, *(len(p[0]) for p in packs[:-1])])
@@ -118,12 +150,8 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (flags & 2) > 0
         sent = np.flatnonzero(flags & 1)
         found[sent] |= shared(hashes, (flags[sent] & 4) > 0)[0]
-        pairs = np.unique(np.stack([ids[owner[found]], cells[found].astype(np.int64)], axis=1), axis=0)
-        if not len(pairs):
-            return
-        cuts = np.flatnonzero(np.diff(pairs[:, 0])) + 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(pairs[np.append(0, cuts), 0]), pa.array([pack(c.astype(np.uint32)) for c in np.split(pairs[:, 1], cuts)], pa.binary())], ["rid", "cells"])
+        if found.any():
+            yield addressed(ids[owner[found]], cells[found].astype(np.int64), buckets)
 
     now, packs = None, []
     for batch in batches:
@@ -138,7 +166,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def recurring(rows: DataFrame, seeder: Seeder, spread: int = 4) -> DataFrame:
-    """``rid`` and ``cells`` (packed, a list per document) where pieces recur.
+    """``rid`` and ``extra`` (packed cells) of documents where pieces recur.
 
     ``rows`` has ``rid`` (a long), ``text`` and ``extra``, which the seeder
     gets.  Buckets are ``spread`` times the shuffle partitions, so a bucket's
@@ -146,13 +174,14 @@ def recurring(rows: DataFrame, seeder: Seeder, spread: int = 4) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packs = rows.select("rid", "text", "extra").mapInArrow(_packs(seeder, partitions * spread), "bucket long, pieces binary")
-    return (packs.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(_meet, "rid long, cells binary")
-                 .groupBy("rid").agg(F.collect_list("cells").alias("extra")))
+    met = packs.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        lambda batches: _meet(batches, partitions), "bucket long, pieces binary")
+    return by_document(met, partitions)
 
 
-def cells_of(packed: list[bytes] | None) -> np.ndarray:
-    """The different cells in a document's lists, in order."""
-    return np.unique(np.concatenate([unpack(p)[0] for p in packed])).astype(np.int64) if packed else np.zeros(0, np.int64)
+def cells_of(packed: bytes | None) -> np.ndarray:
+    """A document's cells, in order."""
+    return unpack(packed)[0].astype(np.int64) if packed else np.zeros(0, np.int64)
 
 
 def covered(starts: np.ndarray, width: int, length: int) -> np.ndarray:

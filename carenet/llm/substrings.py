@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carenet.llm.passages import numbered
-from carenet.llm.recurring import cells_of, covered, pack, recurring, rolling, unpack
+from carenet.llm.recurring import addressed, by_document, cells_of, covered, pack, recurring, rolling, unpack
 from carenet.llm.storage import read_table, stage
 from carenet.llm.suffixes import VALUES, Suffixes
 
@@ -93,14 +93,15 @@ def _surroundings(length: int, buckets: int):
         if settled:
             k, s, m = np.array(settled).T
             rows.append((-1, pack(rids[k], s.astype(np.uint32), m.astype(np.uint8))))
-        hashes = np.array(hashes, np.uint64)
+        hashes, first, n, at, owner = (np.array(c, t) for c, t in zip(
+            (hashes, first, n, at, owner), (np.uint64, np.uint32, np.uint8, np.uint8, np.int64)))
         bucket = (hashes % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             if len(part):
-                own = np.array(owner)[part]
+                own = owner[part]
                 rows.append((int(bucket[part[0]]), pack(
-                    hashes[part], np.array(first, np.uint32)[part], np.array(n, np.uint8)[part], np.array(at, np.uint8)[part], rids[own], places[own],
+                    hashes[part], first[part], n[part], at[part], rids[own], places[own],
                     np.frombuffer(b"".join(bodies[i] for i in part.tolist()), np.uint8))))
         return pa.RecordBatch.from_arrays([pa.array([b for b, _ in rows], pa.int64()), pa.array([v for _, v in rows], pa.binary())], ["bucket", "strings"])
 
@@ -142,13 +143,30 @@ def later_strings(hashes, n, at, places, bodies, length: int) -> tuple[np.ndarra
     return piece[later], number[later]
 
 
-def _marks(length: int):
-    """The starts of strings to cut, by document, from packs sorted by bucket."""
-    def told(rids, starts):
-        pairs = np.unique(np.stack([rids, starts], axis=1), axis=0)
-        cuts = np.flatnonzero(np.diff(pairs[:, 0])) + 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(pairs[np.append(0, cuts), 0]), pa.array([pack(c.astype(np.uint32)) for c in np.split(pairs[:, 1], cuts)], pa.binary())], ["rid", "cells"])
+def same_surroundings(hashes, n, at, places, begins, bodies, length: int) -> np.ndarray:
+    """Pieces whose bytes another piece with a smaller place has in full."""
+    sizes = n + length - 1
+    text = Suffixes(bodies, int(sizes.max()))
+    whole = (text.sums[begins + sizes] - text.sums[begins]) * text.inverses[begins]
+    order = np.lexsort((places, at, n, whole, hashes))
+    keys = np.stack([hashes, whole, n.astype(np.uint64), at.astype(np.uint64)])[:, order]
+    new = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+    head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    later = np.flatnonzero(places[order] > places[head])
+    mine, first = order[later], head[later]
+    for k in range(int(sizes.max())):  # byte for byte
+        same = (k >= sizes[mine]) | (text.buffer[begins[mine] + np.minimum(k, sizes[mine] - 1)] == text.buffer[begins[first] + np.minimum(k, sizes[mine] - 1)])
+        if not same.all():
+            mine, first = mine[same], first[same]
+    out = np.zeros(len(n), bool)
+    out[mine] = True
+    return out
+
+
+def _marks(length: int, buckets: int):
+    """Answers with the starts of strings to cut, from packs sorted by bucket."""
+    def strings(rids, first, n):
+        return addressed(np.repeat(rids, n), np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum()), buckets)
 
     def settle(packs):
         hashes, first, n, at, rids, places, bodies = (np.concatenate(c) for c in zip(*packs))
@@ -161,12 +179,17 @@ def _marks(length: int):
         start = 0
         for end in ends[np.append(np.diff(ends // 10_000) > 0, True)].tolist():
             part = order[start:end]
+            start = end
             sizes = n[part] + length - 1
             spots = np.repeat(begins[part] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-            piece, number = later_strings(hashes[part], n[part], at[part], places[part], bodies[spots], length)
+            body = bodies[spots]
+            known = same_surroundings(hashes[part], n[part], at[part], places[part], np.cumsum(sizes) - sizes, body, length)
+            if known.any():
+                yield strings(rids[part][known], first[part][known], n[part][known])
+            body, part = body[np.repeat(~known, sizes)], part[~known]
+            piece, number = later_strings(hashes[part], n[part], at[part], places[part], body, length)
             if len(piece):
-                yield told(rids[part][piece], first[part][piece] + number)
-            start = end
+                yield addressed(rids[part][piece], first[part][piece] + number, buckets)
 
     def run(batches):
         now, packs = None, []
@@ -175,8 +198,7 @@ def _marks(length: int):
                 columns = unpack(value.as_py())
                 if bucket < 0:
                     rids, first, n = columns
-                    n = n.astype(np.int64)
-                    yield told(np.repeat(rids, n), np.repeat(first.astype(np.int64) - (np.cumsum(n) - n), n) + np.arange(n.sum()))
+                    yield strings(rids, first.astype(np.int64), n.astype(np.int64))
                     continue
                 if bucket != now and packs:
                     yield from settle(packs)
@@ -194,11 +216,11 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, id_col: str = "doc
     rows = numbered(docs, text_col).withColumn("place", F.coalesce(F.col(f"row.`{id_col}`").cast("long"), F.lit(LAST)))
     texts = rows.select("rid", "place", "text")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stage(recurring(texts.withColumn("extra", F.lit(None).cast("array<binary>")), anchor_seeds(length)), "anchors")
+    found = stage(recurring(texts.withColumn("extra", F.lit(None).cast("binary")), anchor_seeds(length)), "anchors")
     strings = texts.join(found, "rid").mapInArrow(_surroundings(length, buckets), "bucket long, strings binary")
     spread = F.when(F.col("bucket") < 0, F.xxhash64("strings")).otherwise(F.col("bucket"))
-    marks = (strings.repartition(buckets // 4, spread).sortWithinPartitions("bucket").mapInArrow(_marks(length), "rid long, cells binary")
-                    .groupBy("rid").agg(F.collect_list("cells").alias("extra")))
+    marks = by_document(strings.repartition(buckets // 4, spread).sortWithinPartitions("bucket").mapInArrow(
+        _marks(length, buckets // 4), "bucket long, pieces binary"), buckets // 4)
     schema = T.StructType([rows.schema["row"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                            T.StructField("kept", T.BinaryType())])
 
@@ -212,7 +234,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, id_col: str = "doc
             yield pa.RecordBatch.from_arrays([batch["row"], *(pa.array(c, f.dataType.typeName() == "binary" and pa.binary() or pa.int64())
                                                               for c, f in zip(zip(*out), schema.fields[1:]))], schema.names)
 
-    return rows.join(stage(marks, "marks"), "rid", "left").select("row", "text", "extra").mapInArrow(cut, schema)
+    return rows.select("row", "rid").join(stage(marks, "marks"), "rid", "left").select("row", F.col(f"row.`{text_col}`").alias("text"), "extra").mapInArrow(cut, schema)
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
