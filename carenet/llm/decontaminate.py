@@ -69,8 +69,10 @@ def merge(spans: list[int]) -> list[int]:
     return out
 
 
-def cut(text: str, spans: list[int]) -> str:
+def cut(text: str | None, spans: list[int]) -> str | None:
     """``text`` without the runs of words in ``spans`` (what stands between their words goes too)."""
+    if not len(spans):
+        return text
     raw, kept, start, at = text.encode(), [], 0, iter(spans)
     first, last = next(at), next(at)
     for k, word in enumerate(WORD.finditer(raw)):
@@ -132,7 +134,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max
                     text_col: str = "text") -> DataFrame:
     """``docs`` without the hit runs; a document with more than ``max_share`` of its words hit goes whole."""
     trim = F.udf(cut, "string", useArrow=True)
-    text = F.when(F.size("spans") == 0, F.col(f"row.`{text_col}`")).otherwise(trim(F.col(f"row.`{text_col}`"), "spans"))
+    text = trim(F.col(f"row.`{text_col}`"), "spans")
     return (find_passages(docs, benchmark, window).where(hit_words() <= F.col("n_words") * max_share)
             .select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns]))
 

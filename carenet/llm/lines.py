@@ -103,13 +103,12 @@ def drop_shared_lines(docs: DataFrame, runs: LineRuns | None = None, min_docs: i
                       .select("r1", "r2", "h.h1", "h.h2"), "lines")
     for k in range(batches):
         runs.add(found.where(F.pmod("r2", F.lit(batches)) == k).select("h1", "h2"))
-    dropped = (found.join(runs.shared(min_docs), ["h1", "h2"], "left_semi")
+    dropped = (found.join(stage(runs.shared(min_docs), "shared-lines"), ["h1", "h2"], "left_semi")
                     .groupBy("r1", "r2").agg(F.collect_set(F.struct("h1", "h2")).alias("gone")))
-    lines = split_lines(text)
-    keyed = docs.select(F.struct("*").alias("row"), row[0].alias("r1"), row[1].alias("r2"), lines.alias("lines"))
+    keyed = docs.select(F.struct("*").alias("row"), row[0].alias("r1"), row[1].alias("r2"))
     kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.coalesce(F.array_contains(F.col("gone"), key_hash(line_key(x))), F.lit(False))))
-    return (keyed.join(dropped, ["r1", "r2"], "left")
+    return (keyed.join(dropped, ["r1", "r2"], "left").withColumn("lines", split_lines(F.col(f"row.`{text_col}`")))
                  .select("row", F.size("lines").cast("long").alias("n_lines"), kept.alias("kept"))
                  .select(*[F.array_join("kept", "\n").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c)
                            for c in docs.columns if c not in ("n_lines", "n_dropped")],

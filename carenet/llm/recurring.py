@@ -44,7 +44,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def pack(*columns: np.ndarray) -> bytes:
     """Columns as one compressed value; whole numbers that rise slowly take little room."""
-    return pickle.dumps([(c.dtype.str, zstandard.compress(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes(), 1))
+    return pickle.dumps([(c.dtype.str, zstandard.compress(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T.tobytes(), 1))
                          for c in columns])
 
 
