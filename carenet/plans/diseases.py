@@ -202,9 +202,10 @@ def unclaimed_share_by_state(spark: SparkSession, tables: "str | Tables") -> Dat
     t = as_tables(spark, tables)
     v = visits(t, address=True).where(F.col("state").isNotNull())
     on_file = t.claims().select("claimID", F.lit(True).alias("_on_file"))
-    v = v.join(on_file, "claimID", "left")
-    agg = v.groupBy("state").agg(_count().alias("treatments"),
-                                 F.count_if(F.col("_on_file").isNotNull()).alias("claims"))
+    # Counted before the join: treatments without a claim are then one row per state.
+    v = v.groupBy("state", "claimID").agg(_count().alias("n")).join(on_file, "claimID", "left")
+    agg = v.groupBy("state").agg(F.sum("n").alias("treatments"),
+                                 F.sum(F.when(F.col("_on_file"), F.col("n")).otherwise(0)).alias("claims"))
     pct = F.lit(100.0) * (F.col("treatments") - F.col("claims")) / F.col("treatments")
     return agg.withColumn("pct", pct)
 

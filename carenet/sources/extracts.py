@@ -48,12 +48,13 @@ def flatten(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV extract of ``table`` with its declared (flat) schema.
 
     ``enforceSchema`` is off, so Spark checks each file's header names
     against the declared columns; the byte-order mark is not part of the
-    first name.
+    first name.  Files are split over tasks; set ``multi_line`` if quoted
+    values hold line breaks, which makes each file one task.
     """
     return (spark.read.schema(flat_schema(table))
             .option("header", True).option("enforceSchema", False)
@@ -62,11 +63,12 @@ def read_csv_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
             # the parser hands unquoted empties over as the null marker, so it
             # must differ from "", the value quoted empties arrive as.
             .option("nullValue", NULL_MARKER).option("emptyValue", "")
-            .option("multiLine", True).option("mode", "FAILFAST")
+            .option("multiLine", multi_line).option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd")
             .csv(path))
 
 
+QUOTED = "\x01"
 _VALUES = r"(?is)^\s*insert\s+into\s+[`\"]?(\w+)[`\"]?\s+values\s*\((.*)\)\s*;?\s*$"
 
 
@@ -78,10 +80,13 @@ def read_insert_dump(spark: SparkSession, path: str, table: str) -> DataFrame:
     values = (lines.where(F.col("value").rlike(_VALUES))
                    .where(F.lower(F.regexp_extract("value", _VALUES, 1)) == table.lower())
                    .select(F.regexp_extract("value", _VALUES, 2).alias("tuple")))
+    # Quoted values get a marker in front, so that the text 'NULL' differs from the bare word.
+    marked = F.regexp_replace("tuple", r"'([^']*+(?:''[^']*+)*+)'", f"'{QUOTED}$1'")
     options = {"quote": "'", "escape": "'", "nullValue": "NULL", "ignoreLeadingWhiteSpace": "true",
-               "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd",
-               "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
-    parsed = values.select(F.from_csv("tuple", flat.simpleString(), options).alias("r")).select("r.*")
+               "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST"}
+    texts = ", ".join(f"`{f.name}` string" for f in flat.fields)
+    parsed = values.select(F.from_csv(marked, texts, options).alias("r")).select(*[
+        F.regexp_replace(f"r.{f.name}", f"^{QUOTED}", "").cast(f.dataType).alias(f.name) for f in flat.fields])
     if flat == schema:
         return parsed
     return parsed.select(*[F.col(f.name) for f in flat.fields])

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carenet.operators.sequence import assign_ids
@@ -35,13 +35,18 @@ STREAM_LOG_SCHEMA = ("placeID bigint, placeName string, placeType string, place_
                      "timeAdded timestamp, batch int")
 
 
+def _bare(column: str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(column, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def place_sightings(addresses: DataFrame) -> DataFrame:
     """One row per (address, place it carries): state first (order 0), city second."""
     offered = addresses.select(
         "addressID", "added_at",
         F.explode(F.array(
-            F.struct(F.lit(0).alias("sub"), F.lit("state").alias("placeType"), F.trim("state").alias("name")),
-            F.struct(F.lit(1).alias("sub"), F.lit("city").alias("placeType"), F.trim("city").alias("name")),
+            F.struct(F.lit(0).alias("sub"), F.lit("state").alias("placeType"), _bare("state").alias("name")),
+            F.struct(F.lit(1).alias("sub"), F.lit("city").alias("placeType"), _bare("city").alias("name")),
         )).alias("p"))
     return (offered.select("addressID", "added_at", "p.sub", "p.placeType",
                            F.col("p.name").alias("placeName"),
@@ -158,6 +163,7 @@ def places_added_stream(spark: SparkSession, source_folder: str, log_path: str |
                         checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Maintain the places log from an address folder read as a stream; return the log."""
     log_path = log_path or scratch_path(spark, "places-stream-log")
-    checkpoint = checkpoint or scratch_path(spark, "places-stream-ckpt")
+    # Kept with the log, so that a later run over the same folder goes on with its batch numbers.
+    checkpoint = checkpoint or os.path.join(log_path, "_checkpoint")
     run_places_stream(spark, source_folder, log_path, checkpoint, files_per_batch)
     return read_places_log(spark, log_path)

@@ -136,3 +136,29 @@ def test_current_stock_any_split_gives_same_table(spark):
         "pharmacyID", "medicineID", "seq")
     assert sorted(tuple(r) for r in whole.collect()) == got
     assert current.where(F.col("seq") == 3).count() == 0
+
+
+def _keep(spark, rows):
+    """Made-up stock records of one pharmacy and medicine: (seq, quantity)."""
+    return bundle(spark, keep=[keep(1, 1, q, seq=s) for s, q in rows]).keep
+
+
+def test_log_appended_in_parts_equals_a_plain_replay(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
+    parts = [[(1, 700), (5, 1000)], [(3, 100)], [(8, 40)], [(5, 1000), (9, 60)]]
+    for part in parts:
+        stock.append_stock_changes(spark, _keep(spark, part), root)
+    log = stock.read_stock_change_log(spark, root).collect()
+    assert {r.seq: r.quantity for r in log} == {3: -600, 5: 900, 8: -960, 9: 20}
+    assert sorted(r.id for r in log) == [1, 2, 3, 4]
+
+
+def test_streams_go_on_with_their_log_without_a_checkpoint_argument(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    for k, rows in enumerate([[(1, 10), (2, 30)], [(3, 5)]]):
+        _keep(spark, rows).write.parquet(f"{base}/keep/{k}")
+        log = stock.stock_change_log_stream(spark, f"{base}/keep/*", f"{base}/stock")
+        bundle(spark, address=[address(k, city=f"\tTown {k}\n")]).address.write.parquet(f"{base}/address/{k}")
+        towns = places.places_added_stream(spark, f"{base}/address/*", f"{base}/places")
+    assert {r.seq: r.quantity for r in log.collect()} == {2: 20, 3: -25}
+    assert {r.placeName for r in towns.collect()} == {"AL", "Town 0", "Town 1"}

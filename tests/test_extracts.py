@@ -67,3 +67,9 @@ def test_insert_dump_timestamps_and_other_tables_skipped(spark):
     r = rows[0]
     assert r["city"] == " Springfield" and r["zip"] is None
     assert r["added_at"] == dt.datetime(2021, 3, 4, 5, 6, 7, 123456)
+
+
+def test_quoted_null_is_text(spark, tmp_path):
+    (tmp_path / "dump.sql").write_text("insert into disease values (1, 'NULL', NULL);\ninsert into disease values (2, 'it''s, so', '');\n")
+    rows = read_insert_dump(spark, str(tmp_path / "dump.sql"), "disease").collect()
+    assert sorted(map(tuple, rows)) == [(1, "NULL", None), (2, "it's, so", "")]
