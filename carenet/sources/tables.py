@@ -10,7 +10,7 @@ Cleaning rules shared by the reports:
 * current stock is, per (pharmacyID, medicineID), the keep record with the
   highest ``seq``.
 
-All views are lazy.  Dedupes are hash aggregates, so Spark combines map-side
+All views are lazy.  Dedupes are aggregates, so Spark combines map-side
 before the shuffle and a hot key does not reach the reducer row by row.
 """
 
