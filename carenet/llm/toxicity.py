@@ -149,10 +149,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def vectors(batches):
         for batch in batches:
-            rows = [features(t.as_py()) for t in batch.column(1)]
+            rows = [features(t.as_py()) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
-                 pa.array([r[2].tobytes() for r in rows], pa.binary())], ["id", "bits", "at", "x"])
+                [batch.column(1), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
+                 pa.array([r[2].tobytes() for r in rows], pa.binary())], ["toxic", "bits", "at", "x"])
 
     marked = T.StructType([T.StructField("id", id_type), T.StructField("bits", T.LongType())])
     known = labels.where("toxic is not null").groupBy(F.col(id_col).alias("id")).agg((F.max("toxic") > 0).cast("int").alias("toxic"))
@@ -161,14 +161,14 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     bits, toxic, n = np.array(sorted(map(tuple, patterns)) or [(0, 0, 1)]).T
     model = fit_labels(bits_to_marks(bits), n.astype(float), toxic)
 
-    schema = T.StructType([*marked, T.StructField("at", T.BinaryType()), T.StructField("x", T.BinaryType())])
     if patterns and (labelled := int(n[toxic >= 0].sum())):
         # At most twice ``max_rows`` ids are broadcast.
         chosen = linear.sampled(known, labelled, max_rows)
-        texts = docs.join(F.broadcast(chosen.select(F.col("id").alias(id_col))), id_col, "left_semi").limit(4 * max_rows)
+        texts = docs.select(F.col(id_col).alias("id"), text_col).join(F.broadcast(chosen), "id").select(text_col, "toxic")
     else:
-        chosen, texts = known, linear.sampled(docs, int(n.sum()), max_rows)
-    sample = texts.select(id_col, text_col).mapInArrow(vectors, schema).join(chosen, "id", "left").collect()
+        texts = linear.sampled(docs, int(n.sum()), max_rows).select(text_col, F.lit(None).cast("int").alias("toxic"))
+    # Ids can repeat, so what reaches the driver is bounded once more.
+    sample = texts.mapInArrow(vectors, "toxic int, bits long, at binary, x binary").limit(4 * max_rows).collect()
     sample.sort(key=lambda r: (r.bits, r.x, r.at))
     guesses = model.posterior(bits_to_marks([r.bits for r in sample]))
     chances = [p if r.toxic is None else 0.97 * r.toxic + 0.03 * p for r, p in zip(sample, guesses)]
@@ -176,57 +176,6 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return ToxicityModel(model, linear.fit(examples, 2, epochs=5, alpha=2.0, l1=1e-2))
 
 
-def score(self, at: np.ndarray, x: np.ndarray) -> float:
-        return float(linear.softmax(linear.logits(self.weights, at, x))[1])
-
-
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_rows: int = 6000) -> ToxicityModel:
-    """A model from all vote patterns of ``docs``, the known ``labels`` (id, toxic) and about ``max_rows`` texts.
-
-    Documents with and without votes are sampled apart and weighted back, as
-    toxic ones may be rare.
-    """
-    def vote(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([features(t.as_py())[0] for t in batch.column(1)], pa.int64())], ["id", "bits"])
-
-    id_type = docs.schema[id_col].dataType
-    voted = docs.select(id_col, text_col).mapInArrow(vote, T.StructType([T.StructField("id", id_type), T.StructField("bits", T.LongType())]))
-    known = labels.where("toxic is not null").groupBy(F.col(id_col).alias("id")).agg((F.max("toxic") > 0).cast("int").alias("toxic"))
-    patterns = (voted.join(known, "id", "left").groupBy("bits", F.coalesce("toxic", F.lit(-1)).alias("toxic"))
-                     .agg(F.count(F.lit(1)).alias("n")).collect())
-    if not patterns:
-        return ToxicityModel(fit_labels(np.zeros((1, len(VOTERS))), np.ones(1), np.zeros(1)), np.zeros((2 ** linear.BITS + 1, 2)))
-    bits, toxic, n = np.array([tuple(p) for p in sorted(patterns)]).T
-    model = fit_labels(bits_to_marks(bits), n.astype(float), toxic)
-
-    speaking, silent = int(n[bits > 0].sum()), int(n[bits == 0].sum())
-    half = max_rows // 2
-    draw = F.pmod(F.xxhash64(F.lit(17), id_col), F.lit(1 << 30))
-    shares = [min(1.0, half / max(silent, 1)), min(1.0, half / max(speaking, 1))]
-
-    def vectors(batches):
-        for batch in batches:
-            rows = [(i.as_py(), *features(t.as_py()), u.as_py()) for i, t, u in zip(*batch.columns)]
-            rows = [r for r in rows if r[4] < shares[r[1] > 0] * (1 << 30)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], batch.schema.types[0]), pa.array([r[1] for r in rows], pa.int64()),
-                 pa.array([r[2].tobytes() for r in rows], pa.binary()), pa.array([r[3].tobytes() for r in rows], pa.binary())],
-                ["id", "bits", "at", "x"])
-
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("bits", T.LongType()), T.StructField("at", T.BinaryType()), T.StructField("x", T.BinaryType())])
-    sample = (docs.select(id_col, text_col, F.coalesce(draw, F.lit(0)).alias("u"))
-                  .where(F.col("u") < int(max(shares) * (1 << 30))).mapInArrow(vectors, schema)
-                  .join(known, "id", "left").limit(2 * max_rows).collect())
-    sample.sort(key=lambda r: (r.bits, r.x, r.at))
-    chance = model.posterior(bits_to_marks([r.bits for r in sample])) if sample else []
-    examples = []
-    for r, p in zip(sample, chance):
-        p = p if r.toxic is None else 0.5 * p + 0.5 * r.toxic if r.toxic else p * 0.5
-        examples.append((np.frombuffer(r.at, np.int32), np.frombuffer(r.x, np.float32), np.array([1 - p, p])))
-    return ToxicityModel(model, linear.fit(examples, 2, l1=1e-2))
-
-
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """``row`` (all columns of ``docs``) and ``score``, the chance that the text is toxic."""
     row = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
