@@ -7,8 +7,13 @@ not-null or length rule, or referencing a missing parent row).  Each table's
 flagged rows are written once to the checkpoint folder, so the clean and
 quarantine writes read the same rows and lineage is cut.
 
+Each run writes to a folder of its own, which becomes the current snapshot
+once all tables are written: a run that stops half-way leaves the current
+snapshot as it was and can simply be started again.
+
 The nightly refresh ingests, then runs every report with its default
-parameters on the clean tables and writes each result to its own folder.
+parameters on the clean tables and writes each result to its own folder
+beside them.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from pyspark.sql import functions as F
 from carenet.operators.scalars import attach
 from carenet.plans import diseases, insurance, patients, pharmacies, quality, totals, trends
 from carenet.session import checkpoint_root, scratch_path
+from carenet.sources.io import current_folder, new_folder, publish
 from carenet.sources.schemas import FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, TABLE_NAMES
 from carenet.sources.tables import Tables, as_tables, latest_by
 
@@ -49,24 +55,26 @@ def _flag(t: Tables, name: str, df: DataFrame) -> DataFrame:
             parent_df = parent_df.where(F.col("patient").isNotNull())
         flag = f"_has_{column}"
         keys = parent_df.select(F.col(pcol).alias(flag)).where(F.col(flag).isNotNull()).distinct()
-        df = df.join(keys, df[column] == keys[flag], "left")
+        # Rows without a reference match nothing; a hash of the row spreads them over all tasks.
+        own = F.coalesce(df[column], F.xxhash64(*[df[c] for c in t.raw[name].columns]).cast(df.schema[column].dataType))
+        df = df.join(keys, (own == keys[flag]) & df[column].isNotNull(), "left")
         checks.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"foreign_key:{column}")))
     flagged = df.withColumn("failed_rules", F.filter(F.array(*checks), lambda x: x.isNotNull()))
     return flagged.select(*t.raw[name].columns, "failed_rules")
 
 
 def ingest_clean_snapshot(spark: SparkSession, tables: "str | Tables", out_path: str | None = None) -> DataFrame:
-    """Write clean and quarantined tables under ``out_path``; report counts per table.
+    """Write clean and quarantined tables as the current snapshot under ``out_path``; report counts per table.
 
-    Layout: ``<out>/clean/<table>.parquet`` (the source columns, unchanged)
-    and ``<out>/quarantine/<table>.parquet`` (plus table_name and
-    failed_rules).  ``out_path`` must be a new folder (the default is a fresh
-    folder under the checkpoint root): the job never writes over or deletes
-    existing data, and a rerun into a new folder produces identical tables.
+    A snapshot holds ``clean/<table>.parquet`` (the source columns, unchanged)
+    and ``quarantine/<table>.parquet`` (plus table_name and failed_rules);
+    :func:`clean_tables` reads the current one.  Earlier snapshots stay.  The
+    default ``out_path`` is a new folder under the checkpoint root.
     """
     t = as_tables(spark, tables)
     checkpoint_root(spark)
-    out = out_path or scratch_path(spark, "clean-snapshot")
+    path = out_path or scratch_path(spark, "clean-snapshot")
+    out = new_folder(path)
     rows = []
     for name in TABLE_NAMES:
         flagged = _flag(t, name, _deduplicated(t, name)).checkpoint(eager=True)
@@ -78,9 +86,16 @@ def ingest_clean_snapshot(spark: SparkSession, tables: "str | Tables", out_path:
         split = flagged.agg(F.count_if(F.size("failed_rules") == 0).alias("rows_written"),
                             F.count_if(F.size("failed_rules") > 0).alias("rows_quarantined"))
         rows.append(attach(read, split).select(F.lit(name).alias("table_name"), "*"))
+    publish(spark, path, out)
     return reduce(DataFrame.unionByName, rows)
 
 
+def clean_tables(spark: SparkSession, path: str) -> Tables | None:
+    """The clean tables of the current snapshot under ``path`` (None if no run has finished)."""
+    folder = current_folder(spark, path)
+    return None if folder is None else Tables.load(spark, os.path.join(folder, "clean"))
+
+
 # Every report with its default parameters, as the nightly refresh runs them.
 REPORTS = {
     "treatments_by_age_band": patients.treatments_by_age_band,
@@ -168,13 +183,13 @@ REPORTS = {
 def nightly_report_refresh(spark: SparkSession, tables: "str | Tables", out_path: str | None = None) -> DataFrame:
     """Ingest a clean snapshot, run every report on it and write each result.
 
-    Results go to ``<out>/reports/<report>`` under a new folder ``out_path``
-    (default: a fresh folder under the checkpoint root); returns one row per
-    report with the folder and the number of rows written.
+    Results go to ``reports/<report>`` in the snapshot's folder under
+    ``out_path`` (default: a new folder under the checkpoint root); returns
+    one row per report with the folder and the number of rows written.
     """
-    out = out_path or scratch_path(spark, "nightly")
-    ingest_clean_snapshot(spark, tables, out)
-    clean = Tables.load(spark, os.path.join(out, "clean"))
+    path = out_path or scratch_path(spark, "nightly")
+    ingest_clean_snapshot(spark, tables, path)
+    clean, out = clean_tables(spark, path), current_folder(spark, path)
     summary = []
     for name, report in REPORTS.items():
         folder = os.path.join(out, "reports", name)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 
 from carenet.plans import ingest, quality
+from carenet.sources.io import current_folder
 from carenet.sources.schemas import ALLOWED, FOREIGN_KEYS, KEYS, MAX_LENGTH, NOT_NULL, SCHEMAS, TABLE_NAMES
+from tests import builders as b
 
 
 def _frames(folder):
@@ -87,3 +90,52 @@ def test_ingest_counts_add_up(spark, odd, tmp_path):
     again = {r["table_name"]: tuple(r)
              for r in ingest.ingest_clean_snapshot(spark, odd, str(tmp_path / "again")).collect()}
     assert again == {k: tuple(v) for k, v in rows.items()}
+
+
+def small_tables(spark):
+    """Two good treatments, one of them twice, and one each with an unknown claim, patient and disease."""
+    rows = [b.treatment(1, 1, claim=7), b.treatment(2, 1), b.treatment(2, 1), b.treatment(3, 1, claim=8),
+            b.treatment(4, 9), b.treatment(5, 2, disease=6, claim=8)]
+    return b.bundle(spark, person=[b.person(1), b.person(2, patient=False)], address=[b.address(1)], disease=[b.disease(1)],
+                    treatment=rows, claim=[{"claimID": 7, "uin": None, "balance": None}])
+
+
+def test_ingest_quarantines_rows_with_their_rules(spark, tmp_path):
+    path = str(tmp_path)
+    ingest.ingest_clean_snapshot(spark, small_tables(spark), path)
+    assert sorted(r.treatmentID for r in ingest.clean_tables(spark, path).treatment.collect()) == [1, 2]
+    bad = spark.read.parquet(os.path.join(current_folder(spark, path), "quarantine", "treatment.parquet"))
+    assert {r.treatmentID: sorted(r.failed_rules) for r in bad.collect()} == {
+        3: ["foreign_key:claimID"], 4: ["foreign_key:patientID"],
+        5: ["foreign_key:claimID", "foreign_key:diseaseID", "foreign_key:patientID"]}
+
+
+def test_stopped_ingest_can_be_started_again(spark, tmp_path, monkeypatch):
+    tables, path, flag = small_tables(spark), str(tmp_path / "out"), ingest._flag
+
+    def stops(t, name, df):
+        if name == "treatment":
+            raise RuntimeError("stopped")
+        return flag(t, name, df)
+
+    def kept():
+        clean = ingest.clean_tables(spark, path)
+        return {name: sorted(map(repr, clean.raw[name].collect())) for name in TABLE_NAMES}
+
+    monkeypatch.setattr(ingest, "_flag", stops)
+    with pytest.raises(RuntimeError):
+        ingest.ingest_clean_snapshot(spark, tables, path)
+    assert ingest.clean_tables(spark, path) is None
+    monkeypatch.setattr(ingest, "_flag", flag)
+    ingest.ingest_clean_snapshot(spark, tables, path)
+    first = kept()
+    ingest.ingest_clean_snapshot(spark, tables, path)
+    assert kept() == first and len(first["treatment"]) == 2
+
+
+def test_nightly_refresh_writes_reports_of_the_clean_tables(spark, tmp_path, monkeypatch):
+    wanted = ("disease_gender_ratio", "treatments_by_age")
+    monkeypatch.setattr(ingest, "REPORTS", {name: ingest.REPORTS[name] for name in wanted})
+    done = {r.report: r for r in ingest.nightly_report_refresh(spark, small_tables(spark), str(tmp_path)).collect()}
+    assert set(done) == set(wanted) and done["disease_gender_ratio"].rows == 1
+    assert spark.read.parquet(done["disease_gender_ratio"].path).first().treatments == 2
