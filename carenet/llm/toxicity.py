@@ -20,8 +20,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,12 @@ FORMS = [re.compile(p) for p in PATTERNS.values()]
 VOTERS = [*LEXICONS, *PATTERNS, "several lists"]
 
 
+def different_words(text: str, piece: int = 1 << 20) -> set[str]:
+    """The words in lower case; repeats go before the slower search for letters."""
+    tokens = {t for start in range(0, len(text), piece) for t in text[start:start + piece].lower().split()}
+    return set(WORDS.findall(" ".join(tokens)))
+
+
 def votes(text: str, words: set[str]) -> int:
     """One bit per voter; the last voter speaks if two lists do."""
     marks = [not words.isdisjoint(s) for s in SETS]
@@ -63,21 +70,23 @@ def votes(text: str, words: set[str]) -> int:
     return sum(1 << k for k, mark in enumerate(marks) if mark)
 
 
+@lru_cache(1 << 17)
+def word_features(word: str) -> tuple[int, ...]:
+    """The hashed word and its hashed beginnings; most words come up again in other texts."""
+    parts = [word + "$", *(word[:k] for k in (5, 6, 7) if len(word) >= k)]
+    return tuple(zlib.crc32(p.encode("utf-8", "replace")) % (2 ** linear.BITS - len(VOTERS)) for p in parts)
+
+
 def features(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
     """The votes; hashed features with their values: the different words and their beginnings, and the votes.
 
     A beginning weighs more the more words share it, so forms of one root
     count together in any language.
     """
-    words = {w for start in range(0, len(text or ""), 1 << 20) for w in WORDS.findall(text[start:start + (1 << 20)].lower())}
+    words = different_words(text or "")
     bits = votes(text or "", words)
-    counts = Counter(w[:k] for w in words for k in (5, 6, 7) if len(w) >= k)
-    counts.update(w + "$" for w in words)
-    hashed: Counter[int] = Counter()
-    for w, n in counts.items():
-        hashed[zlib.crc32(w.encode("utf-8", "replace")) % (2 ** linear.BITS - len(VOTERS))] += n
-    at = np.array(sorted(hashed), np.int32)
-    x = np.array([hashed[k] for k in at.tolist()], np.float32) ** 1.5
+    at, counts = np.unique(np.fromiter(chain.from_iterable(map(word_features, words)), np.int32), return_counts=True)
+    x = counts.astype(np.float32) ** 1.5
     x /= max(np.sqrt(x @ x), 1e-9)
     own = np.array([2 ** linear.BITS - 1 - k for k in range(len(VOTERS)) if bits >> k & 1], np.int32)
     return bits, np.append(at, own), np.append(x, np.ones(len(own), np.float32))
@@ -144,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def vote(batches):
         for batch in batches:
-            bits = [votes(t, set(WORDS.findall(t.lower()))) for t in (x.as_py() or "" for x in batch.column(1))]
+            bits = [votes(t, different_words(t)) for t in (x.as_py() or "" for x in batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["id", "bits"])
 
     def vectors(batches):
