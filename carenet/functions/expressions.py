@@ -58,7 +58,10 @@ def completed_years(born: str | Column, at: str | Column) -> Column:
     return (F.year(a) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
-def date_lit(value: "str | dt.date") -> Column:
+def date_lit(value: "str | dt.date | None") -> Column:
+    """A date column from a date or its ISO text; None is today in the session's time zone."""
+    if value is None:
+        return F.current_date()
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)
