@@ -49,32 +49,48 @@ PATTERNS = {
     "accusation": r"\byou(?:'re| are) (?:such )?an? \w+ (?:idiot|loser|clown|joke)\b|\byou people\b",
     "insistence": r"!{3,}|\?!|!\?",
 }
+# A pattern of words can only match a text that has all words of one of these sets.
+NEEDED = {
+    "threat": ["you kill", "you hurt", "you find", "you destroy", "you end"],
+    "silencing": ["shut up", "go away", "get lost", "halt die klappe", "cállate", "tais toi"],
+    "accusation": ["you idiot", "you loser", "you clown", "you joke", "you people"],
+}
 WORDS = re.compile(r"[^\W\d_]+")
 SETS = [frozenset(words.split()) for words in LEXICONS.values()]
-FORMS = [re.compile(p) for p in PATTERNS.values()]
+FORMS = [(re.compile(p), [frozenset(words.split()) for words in NEEDED.get(name, [""])]) for name, p in PATTERNS.items()]
 VOTERS = [*LEXICONS, *PATTERNS, "several lists"]
+PLACES = 2 ** linear.BITS - len(VOTERS)  # for hashed features; the votes come after them
 
 
 def different_words(text: str, piece: int = 1 << 20) -> set[str]:
-    """The words in lower case; repeats go before the slower search for letters."""
-    tokens = {t for start in range(0, len(text), piece) for t in text[start:start + piece].lower().split()}
+    """The words of a text in lower case; repeats go before the slower search for letters."""
+    tokens, start = set(), 0
+    while start < len(text):
+        end = text.find(" ", start + piece) if len(text) - start > piece else -1
+        end = len(text) if end < 0 else end
+        tokens.update(text[start:end].split())
+        start = end
     return set(WORDS.findall(" ".join(tokens)))
 
 
 def votes(text: str, words: set[str]) -> int:
-    """One bit per voter; the last voter speaks if two lists do."""
+    """One bit per voter, for a text in lower case; the last voter speaks if two lists do."""
     marks = [not words.isdisjoint(s) for s in SETS]
     several = sum(marks) > 1
-    lower = text.lower()
-    marks += [p.search(lower) is not None for p in FORMS] + [several]
+    marks += [any(n <= words for n in needed) and p.search(text) is not None for p, needed in FORMS] + [several]
     return sum(1 << k for k, mark in enumerate(marks) if mark)
 
 
 @lru_cache(1 << 17)
 def word_features(word: str) -> tuple[int, ...]:
     """The hashed word and its hashed beginnings; most words come up again in other texts."""
-    parts = [word + "$", *(word[:k] for k in (5, 6, 7) if len(word) >= k)]
-    return tuple(zlib.crc32(p.encode("utf-8", "replace")) % (2 ** linear.BITS - len(VOTERS)) for p in parts)
+    so_far = zlib.crc32(word[:5].encode("utf-8", "replace"))
+    parts = [so_far] if len(word) >= 5 else []
+    for letter in word[5:7]:
+        so_far = zlib.crc32(letter.encode("utf-8", "replace"), so_far)
+        parts.append(so_far)
+    parts.append(zlib.crc32(word[7:].encode("utf-8", "replace") + b"$", so_far))
+    return tuple([p % PLACES for p in parts])
 
 
 def features(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
@@ -83,8 +99,9 @@ def features(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
     A beginning weighs more the more words share it, so forms of one root
     count together in any language.
     """
-    words = different_words(text or "")
-    bits = votes(text or "", words)
+    text = (text or "").lower()
+    words = different_words(text)
+    bits = votes(text, words)
     at, counts = np.unique(np.fromiter(chain.from_iterable(map(word_features, words)), np.int32), return_counts=True)
     x = counts.astype(np.float32) ** 1.5
     x /= max(np.sqrt(x @ x), 1e-9)
@@ -153,7 +170,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def vote(batches):
         for batch in batches:
-            bits = [votes(t, different_words(t)) for t in (x.as_py() or "" for x in batch.column(1))]
+            bits = [votes(t, different_words(t)) for t in ((x.as_py() or "").lower() for x in batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["id", "bits"])
 
     def vectors(batches):
