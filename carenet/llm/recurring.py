@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,30 @@ INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
 Seeder = Callable[[object, object], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
+KEPT_POWERS = 1 << 18
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the polynomial's base and of its inverse; those that most texts need are kept."""
+    if n > KEPT_POWERS:
+        return tuple(np.cumprod(np.append(np.uint64(1), np.full(n - 1, x))) for x in (ODD, INVERSE))
+    up, down = _first_powers()
+    return up[:n], down[:n]
+
+
+@lru_cache(1)
+def _first_powers() -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(KEPT_POWERS - 1, x))) for x in (ODD, INVERSE))
+
+
 def rolling(values: np.ndarray, width: int) -> np.ndarray:
     """Hashes of all runs of ``width`` values (random 64-bit numbers), from prefix sums of a polynomial."""
     if len(values) < width:
         return values[:0]
-    powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(len(values) - 1, x))) for x in (ODD, INVERSE))
-    sums = np.append(np.uint64(0), np.cumsum(values * powers))
-    runs = (sums[width:] - sums[:-width]) * inverses[:len(values) - width + 1]
+    up, down = powers(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up, out=sums[1:])
+    runs = (sums[width:] - sums[:-width]) * down[:len(values) - width + 1]
     return mixed(runs)
 
 
@@ -107,21 +125,32 @@ def _packs(seeder: Seeder, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+def distinct_pairs(ids: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of document and cell in order, each once."""
+    order = np.lexsort((cells, ids))
+    ids, cells = ids[order], cells[order]
+    new = np.append(True, (ids[1:] != ids[:-1]) | (cells[1:] != cells[:-1]))
+    return ids[new], cells[new]
+
+
 def addressed(ids: np.ndarray, cells: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Answers for documents as one pack for each bucket of document ids."""
-    pairs = np.unique(np.stack([ids % buckets, ids, cells], axis=1), axis=0)
-    cuts = np.flatnonzero(np.diff(pairs[:, 0])) + 1
-    packs = [pack(p[:, 1], p[:, 2].astype(np.uint32)) for p in np.split(pairs, cuts)]
-    return pa.RecordBatch.from_arrays([pa.array(pairs[np.append(0, cuts), 0]), pa.array(packs, pa.binary())], ["bucket", "pieces"])
+    ids, cells = distinct_pairs(ids, cells)
+    bucket = ids % buckets
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    packs = [pack(ids[part], cells[part]) for part in np.split(order, cuts)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[np.append(0, cuts)]), pa.array(packs, pa.binary())], ["bucket", "pieces"])
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document with all its cells, from answers sorted by bucket."""
     def told(packs):
-        pairs = np.unique(np.stack([np.concatenate(c).astype(np.int64) for c in zip(*packs)], axis=1), axis=0)
-        cuts = np.flatnonzero(np.diff(pairs[:, 0])) + 1
+        ids, cells = distinct_pairs(*(np.concatenate(c) for c in zip(*packs)))
+        cuts = np.flatnonzero(np.diff(ids)) + 1
         return pa.RecordBatch.from_arrays(
-            [pa.array(pairs[np.append(0, cuts), 0]), pa.array([pack(c.astype(np.uint32)) for c in np.split(pairs[:, 1], cuts)], pa.binary())], ["rid", "extra"])
+            [pa.array(ids[np.append(0, cuts)]), pa.array([pack(c) for c in np.split(cells, cuts)], pa.binary())], ["rid", "extra"])
 
     now, packs = None, []
     for batch in batches:
@@ -184,8 +213,8 @@ def cells_of(packed: bytes | None) -> np.ndarray:
     return unpack(packed)[0].astype(np.int64) if packed else np.zeros(0, np.int64)
 
 
-def covered(starts: np.ndarray, width: int, length: int) -> np.ndarray:
-    """Which of ``length`` places lie in a run of ``width`` from one of ``starts``."""
+def covered(starts: np.ndarray, width: int | np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in a run of ``width`` (one for all, or one each) from one of ``starts``."""
     steps = np.zeros(length + 1, np.int64)
     np.add.at(steps, starts, 1)
     np.add.at(steps, np.minimum(starts + width, length), -1)

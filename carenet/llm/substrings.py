@@ -5,7 +5,9 @@ short grams in it, its anchor, so equal strings have equal anchors.  First
 the anchors that recur are found.  Then each is sent, with the strings it
 names, to the place of its hash; there the strings are sorted as suffixes,
 equal ones stand side by side, and all but those of the document with the
-smallest id are marked.  Marked bytes are cut from the texts.
+smallest id are marked.  Strings whose hash no other string there has are
+left out of the sort, and strings of one hash enter it as one run.  Marked
+bytes are cut from the texts.
 
 Defined results: a null text is an empty one; a text shorter than ``length``
 loses nothing; rows that repeat an id don't remove each other's strings; rows
@@ -28,6 +30,7 @@ from carenet.llm.suffixes import VALUES, Suffixes
 GRAM = 24
 SENT = 1 << 17  # strings' surroundings packed together
 LAST = 2 ** 63 - 1
+RUN = 256  # a run of strings is one number: its first string times this, plus how many follow on that
 
 
 def sliding(pick, x: np.ndarray, width: int) -> np.ndarray:
@@ -126,16 +129,23 @@ def later_strings(hashes, n, at, places, bodies, length: int) -> tuple[np.ndarra
     piece = np.repeat(np.arange(len(n)), n)
     number = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
     starts, distance = begins[piece] + number, at[piece] - number
-    order = np.lexsort((places[piece], distance, hashes[piece]))
-    piece, number, starts = piece[order], number[order], starts[order]
-    same = (hashes[piece][1:] == hashes[piece][:-1]) & (distance[order][1:] == distance[order][:-1])
-    groups = np.cumsum(np.append(0, ~same))
-    alone = np.bincount(groups)[groups] == 1
-    piece, number, starts, groups = (x[~alone] for x in (piece, number, starts, groups))
-    if not len(piece):
-        return piece, number
     text = Suffixes(bodies, length)
-    order = text.order(starts, groups)  # equal strings stay in the order of places
+    whole = text.whole(starts, length)
+    ordered = np.sort(whole)
+    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(shared):
+        return piece[:0], number[:0]
+    found = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, whole), len(shared) - 1)] == whole)
+    piece, number, starts, distance, whole = (x[found] for x in (piece, number, starts, distance, whole))
+    order = np.lexsort((places[piece], whole, distance, hashes[piece]))
+    piece, number, starts, distance, whole = (x[order] for x in (piece, number, starts, distance, whole))
+    same = (hashes[piece][1:] == hashes[piece][:-1]) & (distance[1:] == distance[:-1])
+    groups = np.cumsum(np.append(0, ~same))
+    runs = np.flatnonzero(np.append(True, ~same | (whole[1:] != whole[:-1])))
+    sizes = np.diff(np.append(runs, len(starts)))
+    order = text.order(starts[runs], groups[runs])
+    runs, sizes = runs[order], sizes[order]
+    order = np.repeat(runs - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(starts))  # equal strings stay in the order of places
     piece, number, starts, groups = (x[order] for x in (piece, number, starts, groups))
     equal = np.append(False, (groups[1:] == groups[:-1]) & text.equal(starts[1:], starts[:-1]))
     head = np.maximum.accumulate(np.where(equal, 0, np.arange(len(equal))))
@@ -147,7 +157,7 @@ def same_surroundings(hashes, n, at, places, begins, bodies, length: int) -> np.
     """Pieces whose bytes another piece with a smaller place has in full."""
     sizes = n + length - 1
     text = Suffixes(bodies, int(sizes.max()))
-    whole = (text.sums[begins + sizes] - text.sums[begins]) * text.inverses[begins]
+    whole = text.whole(begins, sizes)
     order = np.lexsort((places, at, n, whole, hashes))
     keys = np.stack([hashes, whole, n.astype(np.uint64), at.astype(np.uint64)])[:, order]
     new = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
@@ -166,7 +176,7 @@ def same_surroundings(hashes, n, at, places, begins, bodies, length: int) -> np.
 def _marks(length: int, buckets: int):
     """Answers with the starts of strings to cut, from packs sorted by bucket."""
     def strings(rids, first, n):
-        return addressed(np.repeat(rids, n), np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum()), buckets)
+        return addressed(rids, first * RUN + n - 1, buckets)
 
     def settle(packs):
         hashes, first, n, at, rids, places, bodies = (np.concatenate(c) for c in zip(*packs))
@@ -189,7 +199,10 @@ def _marks(length: int, buckets: int):
             body, part = body[np.repeat(~known, sizes)], part[~known]
             piece, number = later_strings(hashes[part], n[part], at[part], places[part], body, length)
             if len(piece):
-                yield addressed(rids[part][piece], first[part][piece] + number, buckets)
+                in_text = np.lexsort((number, piece))
+                piece, number = piece[in_text], number[in_text]
+                head = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (number[1:] != number[:-1] + 1)))
+                yield strings(rids[part][piece[head]], first[part][piece[head]] + number[head], np.diff(np.append(head, len(piece))))
 
     def run(batches):
         now, packs = None, []
@@ -227,9 +240,9 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, id_col: str = "doc
     def cut(batches):
         for batch in batches:
             out = []
-            for text, starts in zip(batch["text"], batch["extra"]):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                gone = covered(cells_of(starts.as_py()), length, len(data))
+            for text, runs in zip(batch["text"], batch["extra"]):
+                data, runs = np.frombuffer((text.as_py() or "").encode(), np.uint8), cells_of(runs.as_py())
+                gone = covered(runs // RUN, runs % RUN + length, len(data))
                 out.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)), data[~gone].tobytes()))
             yield pa.RecordBatch.from_arrays([batch["row"], *(pa.array(c, f.dataType.typeName() == "binary" and pa.binary() or pa.int64())
                                                               for c, f in zip(zip(*out), schema.fields[1:]))], schema.names)

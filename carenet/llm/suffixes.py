@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from carenet.llm.recurring import INVERSE, ODD
+from carenet.llm.recurring import powers
 
 VALUES = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -23,8 +23,12 @@ class Suffixes:
         self.buffer = np.append(buffer, np.zeros(depth + 1, np.uint8))
         self.depth = depth
         n = len(self.buffer)
-        powers, self.inverses = (np.cumprod(np.append(np.uint64(1), np.full(n, x))) for x in (ODD, INVERSE))
-        self.sums = np.append(np.uint64(0), np.cumsum(VALUES[self.buffer] * powers[:n]))
+        up, self.inverses = powers(n + 1)
+        self.sums = np.append(np.uint64(0), np.cumsum(VALUES[self.buffer] * up[:n]))
+
+    def whole(self, a: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+        """Hashes of the stretches of ``size`` bytes from ``a``."""
+        return (self.sums[a + size] - self.sums[a]) * self.inverses[a]
 
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at ``a`` and ``b`` have in common, ``depth`` at most."""
@@ -45,35 +49,35 @@ class Suffixes:
         begin, size = np.repeat(first, sizes), np.repeat(sizes, sizes)
         place = np.arange(n) - begin
         order, width = np.arange(n), 1
-        while width < (sizes.max() if n else 0):
-            run = place // width
+        while len(slots := np.flatnonzero(size > width)):  # smaller groups are in order
+            run, inside, start, mine = place[slots] // width, place[slots] % width, begin[slots], starts[order[slots]]
             other = run ^ 1
-            at = begin + other * width
-            high = np.clip(size - other * width, 0, width)
-            low = np.zeros(n, np.int64)
+            at = start + other * width
+            high = np.clip(size[slots] - other * width, 0, width)
+            low = np.zeros(len(slots), np.int64)
             active = np.flatnonzero(high > 0)
             while len(active):
                 middle = (low[active] + high[active]) // 2
-                mine, theirs = starts[order[active]], starts[order[at[active] + middle]]
-                common = self.agree(mine, theirs)
-                a, b = self.buffer[mine + common], self.buffer[theirs + common]
+                left, right = mine[active], starts[order[at[active] + middle]]
+                common = self.agree(left, right)
+                a, b = self.buffer[left + common], self.buffer[right + common]
                 before = np.where(common >= self.depth, run[active] % 2 == 1, b < a)
                 low[active] = np.where(before, middle + 1, low[active])
                 high[active] = np.where(before, high[active], middle)
                 active = active[low[active] < high[active]]
-            moved = begin + np.minimum(run, other) * width + place % width + low
-            moved = np.where(size > width, moved, begin + place)
-            merged = np.empty_like(order)
-            merged[moved] = order
+            merged = order.copy()
+            merged[start + np.minimum(run, other) * width + inside + low] = order[slots]
             order, width = merged, width * 2
         return order
 
     def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether the suffixes agree on all ``depth`` bytes: by hash, then byte for byte."""
+        """Whether the suffixes agree on all ``depth`` bytes: by hash, then by the bytes themselves."""
         same = self.agree(a, b) >= self.depth
         at = np.flatnonzero(same)
-        for k in range(self.depth):
-            at = at[self.buffer[a[at] + k] == self.buffer[b[at] + k]]
+        size = 8 if self.depth >= 8 else 1  # bytes compared at a time
+        parts = np.ndarray(len(self.buffer) - size + 1, f"u{size}", self.buffer, strides=(1,))
+        for k in [*range(0, self.depth - size, size), self.depth - size]:
+            at = at[parts[a[at] + k] == parts[b[at] + k]]
         same[:] = False
         same[at] = True
         return same
