@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 PACK = 1 << 20  # pieces packed together
+CANDIDATE_BITS = 40  # of a hash within its bucket; pieces that only seem to recur are found out later
 ODD = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
 Seeder = Callable[[object, object], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -87,7 +88,7 @@ def shared(hashes: np.ndarray, fixed: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return recurs, order[first]
 
 
-def _packs(seeder: Seeder, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packs(seeder: Seeder, buckets: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def flush(ids, parts):
         owner = np.repeat(np.arange(len(parts), dtype=np.uint32), [len(p[0]) for p in parts])
         hashes, cells, fixed = (np.concatenate([p[k] for p in parts]) for k in range(3))
@@ -104,7 +105,7 @@ def _packs(seeder: Seeder, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
             own, local = np.unique(owner[rows], return_inverse=True)
             flags = sent[rows] + 2 * recurs[rows].astype(np.uint8) + 4 * fixed[rows].astype(np.uint8)
             made.append(pack(ids[own], local.astype(np.uint16 if len(own) < 65536 else np.uint32), cells[rows].astype(np.uint32), flags,
-                             hashes[rows][sent[rows] == 1]))
+                             hashes[rows][sent[rows] == 1] >> np.uint64(64 - bits)))
         return pa.RecordBatch.from_arrays([pa.array(bucket[np.append(0, cuts)].astype(np.int64)), pa.array(made, pa.binary())], ["bucket", "pieces"])
 
     def run(batches):
@@ -194,15 +195,17 @@ def _meet(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         yield from settle(packs)
 
 
-def recurring(rows: DataFrame, seeder: Seeder, spread: int = 4) -> DataFrame:
+def recurring(rows: DataFrame, seeder: Seeder, spread: int = 4, bits: int = 64) -> DataFrame:
     """``rid`` and ``extra`` (packed cells) of documents where pieces recur.
 
     ``rows`` has ``rid`` (a long), ``text`` and ``extra``, which the seeder
     gets.  Buckets are ``spread`` times the shuffle partitions, so a bucket's
-    size follows from the session's settings, not from the corpus.
+    size follows from the session's settings, not from the corpus.  Of each
+    hash, ``bits`` are sent: fewer save room where a later step compares the
+    pieces found once more.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packs = rows.select("rid", "text", "extra").mapInArrow(_packs(seeder, partitions * spread), "bucket long, pieces binary")
+    packs = rows.select("rid", "text", "extra").mapInArrow(_packs(seeder, partitions * spread, bits), "bucket long, pieces binary")
     met = packs.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(
         lambda batches: _meet(batches, partitions), "bucket long, pieces binary")
     return by_document(met, partitions)

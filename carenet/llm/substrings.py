@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carenet.llm.passages import numbered
-from carenet.llm.recurring import addressed, by_document, cells_of, covered, pack, recurring, rolling, unpack
+from carenet.llm.recurring import CANDIDATE_BITS, addressed, by_document, cells_of, covered, pack, recurring, rolling, unpack
 from carenet.llm.storage import read_table, stage
 from carenet.llm.suffixes import VALUES, Suffixes
 
@@ -229,7 +229,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, id_col: str = "doc
     rows = numbered(docs, text_col).withColumn("place", F.coalesce(F.col(f"row.`{id_col}`").cast("long"), F.lit(LAST)))
     texts = rows.select("rid", "place", "text")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stage(recurring(texts.withColumn("extra", F.lit(None).cast("binary")), anchor_seeds(length)), "anchors")
+    found = stage(recurring(texts.withColumn("extra", F.lit(None).cast("binary")), anchor_seeds(length), bits=CANDIDATE_BITS), "anchors")
     strings = texts.join(found, "rid").mapInArrow(_surroundings(length, buckets), "bucket long, strings binary")
     spread = F.when(F.col("bucket") < 0, F.xxhash64("strings")).otherwise(F.col("bucket"))
     marks = by_document(strings.repartition(buckets // 4, spread).sortWithinPartitions("bucket").mapInArrow(
