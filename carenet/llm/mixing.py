@@ -5,7 +5,9 @@ Each source gets a share of the mix by weight, but no more than
 they leave goes to the others by weight until none is above.  A source's
 target is then met by whole repetitions of all its documents and one
 fractional repetition: documents in a seeded random order until the target
-is reached, the last of them with only its first words.
+is reached.  Documents are never cut: the one that crosses the target is taken
+whole if that brings the source nearer to it, and else left out, so a source
+misses its target by at most half of that document.
 
 The random order is cut into 4,096 slices per source.  Slices get running
 sums first, so a source with a third of all rows is still numbered by many
@@ -57,7 +59,7 @@ def draw(docs: DataFrame, sources: DataFrame, seed: int = 0, source_col: str = "
     ``docs`` needs ``words`` (its size); ``sources`` has ``source``, ``size``
     and ``target``.  Returns ``row`` (all columns of ``docs``), ``words``,
     ``source_size``, ``target``, ``epochs`` (whole repetitions) and ``extra``
-    (words of the fractional one).
+    (words in the fractional one: all of the document's or 0).
     """
     order = F.xxhash64(F.lit(seed), F.col(id_col), F.col("words"))
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), F.col(id_col).alias("id"),
@@ -75,7 +77,7 @@ def draw(docs: DataFrame, sources: DataFrame, seed: int = 0, source_col: str = "
     return (rows.withColumn("run", F.sum("words").over(so_far))
                 .join(slices, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("k")))
                 .select("row", "words", F.col("size").alias("source_size"), "target", "epochs",
-                        F.greatest(F.lit(0), F.least("words", room)).alias("extra")))
+                        F.when(2 * room >= F.col("words"), F.col("words")).otherwise(0).alias("extra")))
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (3, 1, 2), source_col: str = "source") -> DataFrame:
@@ -95,20 +97,11 @@ def plan_mix(docs: DataFrame, share: float = 1.5, max_epochs: float = 2.0, seed:
 
 
 def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The mix itself: documents repeated as planned, with the columns of ``docs``.
-
-    The one document per source that is taken in part has its first words,
-    joined by single spaces.
-    """
+    """The mix itself: whole documents, repeated as planned, with the columns of ``docs``."""
     taken = plan_mix(docs.withColumn("words", word_count(F.col(text_col))), **options)
-    whole = F.col("epochs") + F.when((F.col("extra") == F.col("words")) & (F.col("epochs") * F.col("words") + F.col("extra") > 0), 1).otherwise(0)
-    part = F.when((F.col("extra") > 0) & (F.col("extra") < F.col("words")), F.array(F.col("extra"))).otherwise(F.array())
-    copies = F.concat(F.array_repeat(F.lit(None).cast("long"), whole.cast("int")), part)
-    words = F.split(F.btrim(F.col(f"row.`{text_col}`"), F.lit(" \t\n\x0b\x0c\r")), r"[\x20\x09-\x0D]+")
-    text = F.when(F.col("first").isNull(), F.col(f"row.`{text_col}`")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.col("first").cast("int")), " "))
-    return taken.select("row", F.explode(copies).alias("first")).select(
-        *[text.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    copies = F.col("epochs") + F.when(F.col("extra") > 0, 1).otherwise(0)
+    return (taken.select("row", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
+                 .select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns]))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

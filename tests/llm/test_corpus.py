@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from carenet.llm import automaton, decontaminate, exact, language, lines, mixing, passages, pii, simhash, substrings, suffixes, toxicity
 
@@ -60,19 +61,33 @@ def test_shared_lines(docs, rows):
 
 
 def test_mix_meets_targets(docs, rows):
-    plan = mixing.plan_mix(docs.withColumn("words", mixing.word_count(docs.text))).collect()
-    taken, target, size = Counter(), {}, Counter()
+    sized = docs.withColumn("words", mixing.word_count(docs.text))
+    order = {r.doc_id: r.at % 2 ** 64 for r in sized.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "words").alias("at")).collect()}
+    plan = sorted(mixing.plan_mix(sized).collect(), key=lambda r: order[r.row.doc_id])
+    taken, target, size, reachable = Counter(), {}, Counter(), {}
     for r in plan:
-        n = r.epochs * r.words + r.extra
-        assert n <= 2 * r.words
-        taken[r.row.source] += n
-        size[r.row.source] += r.words
-        target[r.row.source] = r.target
-    assert all(abs(taken[s] - t) <= 1 and t <= 2 * size[s] for s, t in target.items())
+        n, s = r.epochs * r.words + r.extra, r.row.source
+        assert n <= 2 * r.words and r.extra in (0, r.words)
+        taken[s] += n
+        size[s] += r.words
+        target[s] = r.target
+        reachable.setdefault(s, [0]).append(size[s])
+    for s, t in target.items():
+        nearest = min(abs(e * size[s] + n - t) for e in (0, 1, 2) for n in reachable[s])
+        assert abs(abs(taken[s] - t) - nearest) <= 1 and t <= 2 * size[s]
     assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(taken.values())
+    written = mixed.collect()
+    assert {tuple(r) for r in written} <= set(rows)
+    assert sum(len((r.text or "").split()) for r in written) == sum(taken.values())
+
+
+def test_mix_keeps_or_leaves_whole_documents(spark):
+    texts = {"short": "one two\n\nthree  four", "long": "five six\n" * 50}
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts.items())], "doc_id long, text string, source string")
+    for share in (0.3, 0.8, 1.2, 1.7):
+        assert {r.text for r in mixing.mixed_documents(docs, share=share).collect()} <= set(texts.values())
 
 
 def test_fingerprints_and_groups(docs, rows):
