@@ -5,8 +5,10 @@ logistic regression is trained with follow-the-regularised-leader under
 elastic-net penalties, and a temperature fitted on rows kept out of training
 turns its scores into probabilities.
 
-Document frequencies cover all labelled rows; weights are fitted on a seeded
-sample of about ``max_rows`` of them.
+Languages and document frequencies come from all labelled rows; weights are
+fitted on a seeded sample.  A language gets its share of ``max_rows`` there, but
+at least about ``least_rows`` rows, or all it has if those are fewer.  Only from
+its fifth row on are rows kept out of training, so every language is learnt.
 
 Defined results: a null text and one without any letter are ``und`` with
 score 0, as is every text when no labelled row exists; rows that repeat get
@@ -15,6 +17,8 @@ the same answer; extra columns are not read.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +44,13 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-          max_rows: int = 4000) -> LanguageModel:
+          max_rows: int = 4000, least_rows: int = 100) -> LanguageModel:
     """A model of the languages in ``labelled``; rows without text or language are left out."""
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    n, df = linear.document_frequencies(rows, text_col, linear.ngram_counts)
+    rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
+    n, df = linear.document_frequencies(rows, "text", linear.ngram_counts)
     idf = (np.log((1 + n) / (1 + df)) + 1).astype(np.float32)
+    sizes = dict(map(tuple, rows.groupBy("lang").count().collect()))
+    labels = sorted(sizes)
 
     def vectors(batches):
         for batch in batches:
@@ -53,12 +59,13 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                 [batch.column(0), pa.array([a.tobytes() for a, _ in made], pa.binary()),
                  pa.array([x.tobytes() for _, x in made], pa.binary())], ["lang", "at", "x"])
 
-    sample = linear.sampled(rows, n, max_rows).select(F.col(lang_col).cast("string").alias("lang"), text_col)
+    sample = rows.sampleBy("lang", {k: min(1.0, max(max_rows / n, least_rows / size)) for k, size in sizes.items()}, seed=17)
     found = sorted(sample.mapInArrow(vectors, "lang string, at binary, x binary").collect(), key=lambda r: (r.lang, r.x))
-    labels = sorted({r.lang for r in found})
-    examples = [(np.frombuffer(r.at, np.int32), np.frombuffer(r.x, np.float32), np.eye(len(labels))[labels.index(r.lang)])
-                for r in found]
-    kept_out, used = examples[::5], [e for k, e in enumerate(examples) if k % 5] or examples
+    targets, seen, used, kept_out = dict(zip(labels, np.eye(len(labels)))), Counter(), [], []
+    for r in found:
+        seen[r.lang] += 1
+        (used if seen[r.lang] % 5 else kept_out).append(
+            (np.frombuffer(r.at, np.int32), np.frombuffer(r.x, np.float32), targets[r.lang]))
     weights = linear.fit(used, len(labels)) if labels else np.zeros((1, 0))
     scores = np.array([linear.logits(weights, at, x) for at, x, _ in kept_out])
     return LanguageModel(labels, idf, weights, linear.temperature(scores, np.array([y.argmax() for *_, y in kept_out], int)))

@@ -214,6 +214,16 @@ def test_language_and_toxicity_on_held_out_rows(spark):
     assert sum((scores[i] >= 0.5) == (i % 5 == 0) for i in range(200, 300)) >= 97 and 0 <= scores[900] <= 1
 
 
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(5)
+    tongues = {"common": "alba corra minta", "few": "zuk gruz tevk", "one": "hyöp wyöf qyöx"}
+    make = lambda k: " ".join(rng.choice(tongues[k].split()) for _ in range(12))
+    rows = [(make(k), k) for k in ["common"] * 1500 + ["few"] * 4 + ["one"]]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_rows=100)
+    assert model.labels == sorted(tongues)
+    assert [model.predict(make(k))[0] for k in tongues] == list(tongues)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
