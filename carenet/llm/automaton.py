@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 class SuffixAutomaton:
     """Items are (id, words).  A window is ``window`` consecutive words of an item, or all words of a shorter item."""
 
-    def __init__(self, items: Iterable[tuple[str, list[bytes]]], window: int):
+    def __init__(self, items: Iterable[tuple[str | None, list[bytes]]], window: int):
         self.window, self.ids = window, []
         self.steps: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]

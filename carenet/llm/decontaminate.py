@@ -12,8 +12,9 @@ The items are a query set: they are dealt into blocks of about
 the documents pass the blocks one after the other, without a shuffle.
 
 Defined results: a null text, or an item without words, has none and matches
-nothing; repeated items are found each by its own id; extra columns pass
-through; with an empty benchmark no word is hit.
+nothing; repeated items are found each by its own id; the words of an item
+without id are hit, but it isn't listed among the items found; extra columns
+pass through; with an empty benchmark no word is hit.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def search(automaton: SuffixAutomaton, text: str | None, piece: int = PIECE) ->
             found.update(items)
         before += len(words)
         tail = words[-automaton.window:]
-    return before, spans, {automaton.ids[k] for k in found}
+    return before, spans, {automaton.ids[k] for k in found} - {None}
 
 
 def merge(spans: list[int]) -> list[int]:
@@ -91,7 +92,7 @@ def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_words: i
     blocks = 1 + size // (6 * block_words)  # some 6 bytes a word
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k)
-        yield [(r.id, normal_words(r.text)) for r in rows.toLocalIterator() if r.id is not None]
+        yield [(r.id, normal_words(r.text)) for r in rows.toLocalIterator()]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "item_id",

@@ -148,6 +148,15 @@ def test_benchmark_passages_are_cut(spark, docs, rows):
         assert [(r.row.doc_id, r["items"]) for r in found] == [(3, ["7"])]
 
 
+def test_benchmark_items_without_id_are_cut(spark, docs, rows):
+    item = " ".join(rows[3][1].split()[5:30])
+    bench = spark.createDataFrame([(None, item), (9, "...")], "item_id long, text string")
+    found = {r.row.doc_id: r for r in decontaminate.find_passages(docs, bench).collect()}
+    assert found[3].spans == [5, 30] and found[3]["items"] == []
+    kept = {r.doc_id: r.text for r in decontaminate.remove_passages(docs, bench, max_share=1.0).collect()}
+    assert item not in kept[3]
+
+
 def test_repeated_passages(docs, rows):
     words = {i: (t or "").encode().split() for i, t, *_ in rows}
     seen = Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
