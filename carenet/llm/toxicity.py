@@ -3,9 +3,10 @@ r"""Toxicity scores by weak supervision.
 Many cheap voters (word lists and patterns) each mark some documents.  A
 generative label model estimates how often each voter speaks on toxic and on
 other documents, and which voters merely repeat each other, from the voters'
-patterns over all documents, with known labels where there are any.  Its
-posterior labels then train a linear classifier over the words of a sample,
-which scores every document, also ones no voter marks.
+patterns over all documents, with known labels where there are any.  A linear
+classifier over the words of a sample then scores every document, also ones no
+voter marks.  It learns from labelled documents, whose known labels the model's
+posterior softens a little, or from posteriors alone if none is labelled.
 
 With V voters there are at most ``2 ** V`` patterns, so the counts that the
 label model reads are bounded however many documents there are.
@@ -163,8 +164,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """A model from the vote patterns of all ``docs``, the known ``labels`` (id, toxic) and about ``max_rows`` texts.
 
     The texts are a seeded sample of labelled documents, or of all if none
-    is labelled.  Their training label is the label model's posterior, which
-    leans on the known label but doesn't trust it wholly.
+    is labelled.  Their training label is the known one with 3 % of the label
+    model's posterior, or that posterior alone if none is labelled.
     """
     id_type = docs.schema[id_col].dataType
 
