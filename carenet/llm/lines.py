@@ -4,8 +4,9 @@ r"""Lines that many documents share: menus, notices, licence lines.
 runs of 128-bit line hashes in levels: a new batch of documents adds one run
 to level 0, and once a level holds ``fanout`` runs they are merged into one
 run of the next level.  So each hash is rewritten once per level, and a new
-batch never touches the documents of earlier ones.  Documents are cleaned by
-an anti-join of their lines with the runs.
+batch never touches the documents of earlier ones.  Whether enough documents
+share a line is known only after the last batch: then a semi-join with the
+merged runs finds each document's shared lines, and these are filtered out.
 
 A line's key is the line without white space at both ends and with A-Z in
 lower case.  Everything here is DataFrame code.
