@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from carenet.llm.storage import read_table, stage
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-PIECE_BYTES, HELD_ROWS = 8 << 20, 1 << 19
-SHARD_CELLS = 1 << 21
+PIECE_BYTES, HELD_ROWS = 4 << 20, 1 << 18
+SHARD_CELLS = 1 << 18
 SCALE = 10**9
 COUNTS = "lang string, source string, term string, times bigint, docs bigint"
 FOUND = "source string, part string, item string, value bigint"
