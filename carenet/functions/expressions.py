@@ -49,13 +49,14 @@ def completed_years(born: str | Column, at: str | Column) -> Column:
     """Whole years from ``born`` to ``at``.
 
     A birthday on ``at`` counts; someone born on 29 February has the
-    birthday on 1 March in other years, which comparing (month, day) gives.
-    Negative when ``born`` is after ``at``.
+    birthday on 1 March in other years.  When ``born`` is after ``at``, minus
+    the whole years between the two.  Dates are compared as numbers of the
+    form YYYYMMDD: a whole year is 10,000, and ``div`` rounds towards zero.
     """
-    b, a = _c(born), _c(at)
-    before_birthday = ((F.month(a) < F.month(b))
-                       | ((F.month(a) == F.month(b)) & (F.dayofmonth(a) < F.dayofmonth(b))))
-    return (F.year(a) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
+    def number(day: Column) -> Column:
+        return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+    return F.call_function("div", number(_c(at)) - number(_c(born)), F.lit(10_000)).cast("int")
 
 
 def date_lit(value: "str | dt.date | None") -> Column:
@@ -86,11 +87,6 @@ def cohort(dob: str | Column, gender: str | Column, unknown: str | None = None)
     return F.when(known, label).otherwise(F.lit(unknown))
 
 
-def round_half_up(col: str | Column, digits: int, precision: int) -> Column:
-    """Round an exact decimal half-up and fix the declared type."""
-    return F.round(_c(col), digits).cast(f"decimal({precision},{digits})")
-
-
 def mean_half_up(total: str | Column, count: str | Column, scale: int, digits: int,
                  precision: int) -> Column:
     """Exact mean ``total / count`` rounded half-up to ``digits`` decimals.

@@ -7,7 +7,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from carenet.streaming import places, stock
 from tests.builders import address, bundle, keep
@@ -162,3 +164,24 @@ def test_streams_go_on_with_their_log_without_a_checkpoint_argument(spark):
         towns = places.places_added_stream(spark, f"{base}/address/*", f"{base}/places")
     assert {r.seq: r.quantity for r in log.collect()} == {2: 20, 3: -25}
     assert {r.placeName for r in towns.collect()} == {"AL", "Town 0", "Town 1"}
+
+
+def test_log_after_a_stop_between_its_writes(spark, monkeypatch):
+    """The stopped call has added nothing; repeating it loses no change and gives no id twice."""
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
+    stock.append_stock_changes(spark, _keep(spark, [(1, 50), (2, 70)]), root)
+    count = DataFrame.count
+
+    def stopped(df):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(DataFrame, "count", stopped)  # the last step before ``meta`` is written
+    with pytest.raises(RuntimeError):
+        stock.append_stock_changes(spark, _keep(spark, [(4, 30), (5, 35)]), root)
+    monkeypatch.setattr(DataFrame, "count", count)
+    assert {r.seq: r.quantity for r in stock.read_stock_change_log(spark, root).collect()} == {2: 20}
+    for rows in ([(4, 30), (5, 35)], [(6, 5)]):
+        stock.append_stock_changes(spark, _keep(spark, rows), root)
+    log = stock.read_stock_change_log(spark, root).collect()
+    assert {r.seq: r.quantity for r in log} == {2: 20, 4: -40, 5: 5, 6: -30}
+    assert sorted(r.id for r in log) == [1, 2, 3, 4]

@@ -34,9 +34,12 @@ def test_completed_years_birthday_and_leap_day(spark):
         treatment(2, 1, date=dt.date(2001, 3, 1)),
         treatment(3, 2, date=dt.date(2010, 6, 1)),   # birthday on the day counts
         treatment(4, 2, date=dt.date(2010, 5, 31)),
-        treatment(5, 3, date=dt.date(2023, 1, 1))])  # born after the treatment
+        treatment(5, 3, date=dt.date(2023, 1, 1)),   # born two years after the treatment
+        treatment(6, 3, date=dt.date(2022, 12, 31)),
+        treatment(7, 3, date=dt.date(2024, 1, 2)),   # born less than a year after it
+        treatment(8, 3, date=dt.date(2024, 1, 1))])
     got = _rows(patients.treatments_by_age(spark, t), "age", "treatments")
-    assert got == [(-2, 1), (0, 1), (1, 1), (9, 1), (10, 1)]
+    assert got == [(-2, 2), (-1, 1), (0, 2), (1, 1), (9, 1), (10, 1)]
 
 
 def test_cohort_boundaries_and_unknown(spark):
