@@ -7,7 +7,7 @@ so joins see prescriptions rather than lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carenet.functions.expressions import contains_ci, mean_half_up, norm_city, norm_state, norm_text, ratio
@@ -410,6 +410,17 @@ def find_pharmacies(spark: SparkSession, tables: "str | Tables", product: str =
             .select("pharmacyID", "pharmacyName", "phone", "medicineID"))
 
 
+def _mean_costs(t: Tables, prescriptions: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean cost of ``prescriptions`` (prescriptionID and ``keys``) per key: the mean of their mean unit prices."""
+    priced = t.medicine.where(F.col("maxPrice").isNotNull()).select("medicineID", "maxPrice")
+    lines = t.lines().join(prescriptions, "prescriptionID", "inner").join(priced, "medicineID", "inner")
+    per = lines.groupBy("prescriptionID", *keys).agg(F.sum("maxPrice").alias("_s"), _count().alias("_n"))
+    per = per.select(*keys, (F.col("_s").cast("decimal(38,18)") / F.col("_n").cast("decimal(20,0)"))
+                     .cast("decimal(38,18)").alias("_mean"))
+    agg = per.groupBy(*keys).agg(F.sum("_mean").cast("decimal(38,18)").alias("_total"), _count().alias("_count"))
+    return agg.select(*keys, mean_half_up("_total", "_count", 18, 3, 15).alias("cost"))
+
+
 def average_prescription_cost(spark: SparkSession, tables: "str | Tables",
                               pharmacy_id: int = 1099511627777, year: int = 2022) -> DataFrame:
     """A pharmacy's mean prescription cost in a year (one row).
@@ -421,13 +432,27 @@ def average_prescription_cost(spark: SparkSession, tables: "str | Tables",
     dated = treatments(t, year_filter("date", year)).select("treatmentID")
     pr = (t.prescriptions().where(F.col("pharmacyID") == F.lit(pharmacy_id))
           .join(dated, "treatmentID", "left_semi").select("prescriptionID"))
-    priced = t.medicine.where(F.col("maxPrice").isNotNull()).select("medicineID", "maxPrice")
-    lines = t.lines().join(pr, "prescriptionID", "left_semi").join(priced, "medicineID", "inner")
-    per = lines.groupBy("prescriptionID").agg(F.sum("maxPrice").alias("_s"), _count().alias("_n"))
-    per = per.select((F.col("_s").cast("decimal(38,18)") / F.col("_n").cast("decimal(20,0)"))
-                     .cast("decimal(38,18)").alias("_mean"))
-    agg = per.agg(F.sum("_mean").cast("decimal(38,18)").alias("_total"), _count().alias("_count"))
-    return agg.select(mean_half_up("_total", "_count", 18, 3, 15).alias("cost"))
+    return _mean_costs(t, pr, [])
+
+
+def prescription_costs(spark: SparkSession, tables: "str | Tables") -> DataFrame:
+    """The mean prescription cost of every pharmacy and year, as :func:`average_prescription_cost` has it for one."""
+    t = as_tables(spark, tables)
+    dated = treatments(t).select("treatmentID", F.year("date").alias("year"))
+    pr = t.prescriptions().join(dated, "treatmentID", "inner").select("prescriptionID", "pharmacyID", "year")
+    return _mean_costs(t, pr, ["pharmacyID", "year"])
+
+
+def top_pharmacies_by_disease(spark: SparkSession, tables: "str | Tables", years=(2021, 2022), k: int = 3) -> DataFrame:
+    """For every disease name, trimmed and lower-cased, the ``k`` pharmacies filling most prescriptions for it.
+
+    One pass over the prescriptions gives what :func:`top_pharmacies_for_disease` gives for one disease.
+    """
+    t = as_tables(spark, tables)
+    s = scripts(t, years_filter("date", years), disease=True).withColumn("disease", norm_text("diseaseName"))
+    counts = s.groupBy("disease", "pharmacyID").agg(_count().alias("prescriptions"))
+    best = Window.partitionBy("disease").orderBy(F.desc("prescriptions"), "pharmacyID")
+    return counts.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
 
 
 def average_stock_price(spark: SparkSession, tables: "str | Tables",

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from carenet.operators.sequence import assign_ids
 from carenet.session import checkpoint_root, scratch_path
+from carenet.sources.io import append_rows
 from carenet.sources.schemas import SCHEMAS
 from carenet.sources.tables import Tables, as_tables, read_if_exists
 
@@ -92,6 +93,23 @@ def places_added(spark: SparkSession, tables: "str | Tables", log_path: str | No
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
+def insert_addresses(spark: SparkSession, delivery: DataFrame, table_path: str, log_path: str) -> DataFrame:
+    """Insert delivered addresses into the stored table and log the places they bring.
+
+    ``added_at`` is the time of the insertion where the delivery lacks the
+    column.  Addresses stored already aren't inserted again, so a delivery
+    can be repeated; one that stopped between table and log then completes
+    the log.  Returns the places logged by this call.
+    """
+    stored = read_if_exists(spark, table_path, SCHEMAS["address"])
+    new = delivery.dropDuplicates(["addressID"])
+    if stored is not None:
+        new = new.join(stored.select("addressID"), "addressID", "left_anti")
+    append_rows(new, table_path, {"added_at": F.current_timestamp()}, "address")
+    stored = spark.read.schema(SCHEMAS["address"]).parquet(table_path)
+    return append_places(spark, stored.join(delivery.select("addressID"), "addressID", "left_semi"), log_path)
+
+
 # ---- streaming ---------------------------------------------------------
 
 def _earlier_batches(spark: SparkSession, log_path: str, before: int) -> DataFrame | None:
