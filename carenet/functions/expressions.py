@@ -68,6 +68,11 @@ def date_lit(value: "str | dt.date | None") -> Column:
     return F.lit(value)
 
 
+def utc_date(moment: str | Column) -> Column:
+    """The calendar day in UTC, whatever the session's time zone."""
+    return F.to_utc_timestamp(_c(moment), F.current_timezone()).cast("date")
+
+
 def cohort(dob: str | Column, gender: str | Column, unknown: str | None = None) -> Column:
     """Age-and-gender cohort by date of birth.
 

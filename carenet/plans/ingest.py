@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carenet.operators.scalars import attach
-from carenet.plans import diseases, insurance, patients, pharmacies, quality, totals, trends
+from carenet.plans import care, diseases, insurance, patients, pharmacies, quality, research, supply, totals, trends
 from carenet.session import checkpoint_root, scratch_path
 from carenet.sources.io import current_folder, new_folder, publish
 from carenet.sources.schemas import FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, TABLE_NAMES
@@ -177,6 +177,16 @@ REPORTS = {
     "claim_balance_by_state_year": trends.claim_balance_by_state_year,
     "stock_movements_by_pharmacy_month": trends.stock_movements_by_pharmacy_month,
     "unclaimed_prescriptions_by_year": trends.unclaimed_prescriptions_by_year,
+    "disease_outbreaks": care.disease_outbreaks,
+    "care_episodes": care.care_episodes,
+    "patient_pathways": care.patient_pathways,
+    "stock_outages": supply.stock_outages,
+    "stock_reconciliation": supply.stock_reconciliation,
+    "reorder_list": supply.reorder_list,
+    "co_prescribed_medicines": supply.co_prescribed_medicines,
+    "patient_summary": research.patient_summary,
+    "deidentified_treatments": research.deidentified_treatments,
+    "claims_to_audit": research.claims_to_audit,
 }
 
 

@@ -14,7 +14,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import duckdb_views
 
-MODULES = ["patients", "diseases", "pharmacies", "insurance", "totals", "quality", "trends", "routines"]
+MODULES = ["patients", "diseases", "pharmacies", "insurance", "totals", "quality", "trends", "routines", "care", "supply", "research"]
 
 
 def _cases():
