@@ -9,7 +9,9 @@ that is shorter.
 
 The items are a query set: they are dealt into blocks of about
 ``block_words`` words, each block becomes one automaton of bounded size, and
-the documents pass the blocks one after the other, without a shuffle.
+the documents pass the blocks one after the other, without a shuffle.  What
+the blocks so far found is written in between, so only one block is in the
+driver and in the tasks at a time.
 
 Defined results: a null text, or an item without words, has none and matches
 nothing; repeated items are found each by its own id; the words of an item
@@ -24,10 +26,9 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carenet.llm.automaton import SuffixAutomaton
-from carenet.llm.storage import read_table
+from carenet.llm.storage import read_table, stage
 from carenet.llm.words import PIECE, word_pieces
 
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -86,43 +87,57 @@ def cut(text: str | None, spans: list[int]) -> str | None:
 
 
 def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_words: int):
-    """The items as lists of (id, words) with about ``block_words`` words each."""
+    """The items as lists of (id, words) with about ``block_words`` words each, and whether a list is the last."""
     items = benchmark.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // (6 * block_words)  # some 6 bytes a word
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k)
-        yield [(r.id, normal_words(r.text)) for r in rows.toLocalIterator()]
+        yield [(r.id, normal_words(r.text)) for r in rows.toLocalIterator()], k == blocks - 1
+
+
+def with_texts(rows: pa.StructArray, column: str, texts: list[str | None]) -> pa.StructArray:
+    """``rows`` with other texts in ``column``."""
+    kinds = list(rows.type)
+    values = [pa.array(texts, kind.type) if kind.name == column else rows.field(k) for k, kind in enumerate(kinds)]
+    return pa.StructArray.from_arrays(values, fields=kinds)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "item_id",
-                  text_col: str = "text", block_words: int = 100_000) -> DataFrame:
-    """``row`` (all columns of ``docs``), ``n_words``, ``spans`` (hit runs in words) and ``items`` (ids found, sorted)."""
-    schema = T.StructType([T.StructField("row", docs.select(F.struct("*").alias("r")).schema["r"].dataType),
-                           T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
-                           T.StructField("spans", T.ArrayType(T.LongType())),
-                           T.StructField("items", T.ArrayType(T.StringType()))])
-    found = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
+                  text_col: str = "text", block_words: int = 100_000, max_share: float | None = None,
+                  item_text_col: str = "text") -> DataFrame:
+    """``row`` (all columns of ``docs``), ``n_words``, ``spans`` (hit runs in words) and ``items`` (ids found, sorted).
+
+    With ``max_share`` the texts come without their hit runs, and documents
+    with a larger share of their words hit don't come at all.
+    """
+    found = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("n_words"),
                         F.array().cast("array<bigint>").alias("spans"), F.array().cast("array<string>").alias("items"))
+    schema = found.schema
 
-    def pass_block(items):
+    def pass_block(items, last):
         def run(batches):
             automaton = SuffixAutomaton(items, window)
             for batch in batches:
-                n, spans, names = [], [], []
-                for text, old, known in zip(batch["text"], batch["spans"], batch["items"]):
+                rows, n, spans, names, kept = batch.column(0), [], [], [], []
+                for text, old, known in zip(rows.field(text_col), batch["spans"], batch["items"]):
                     words, new, ids = search(automaton, text.as_py())
                     n.append(words)
                     spans.append(merge(old.as_py() + new))
                     names.append(sorted(ids.union(known.as_py())))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["row"], batch["text"], pa.array(n, pa.int64()), pa.array(spans, pa.list_(pa.int64())),
-                     pa.array(names, pa.list_(pa.string()))], names=schema.names)
+                if last and max_share is not None:
+                    kept = [sum(s[1::2]) - sum(s[::2]) <= words * max_share for s, words in zip(spans, n)]
+                    rows = with_texts(rows, text_col, [cut(t.as_py(), s) if k else None for t, s, k in zip(rows.field(text_col), spans, kept)])
+                out = pa.RecordBatch.from_arrays([rows, pa.array(n, pa.int64()), pa.array(spans, pa.list_(pa.int64())),
+                                                  pa.array(names, pa.list_(pa.string()))], names=schema.names)
+                yield out.filter(pa.array(kept, pa.bool_())) if kept else out
         return run
 
-    for items in item_blocks(benchmark, id_col, text_col, block_words):
-        found = found.mapInArrow(pass_block(items), schema)
-    return found.drop("text")
+    for items, last in item_blocks(benchmark, id_col, item_text_col, block_words):
+        found = found.mapInArrow(pass_block(items, last), schema)
+        if not last:
+            found = stage(found, "passages")
+    return found
 
 
 def hit_words() -> F.Column:
@@ -134,10 +149,8 @@ def hit_words() -> F.Column:
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_share: float = 0.5,
                     text_col: str = "text") -> DataFrame:
     """``docs`` without the hit runs; a document with more than ``max_share`` of its words hit goes whole."""
-    trim = F.udf(cut, "string", useArrow=True)
-    text = trim(F.col(f"row.`{text_col}`"), "spans")
-    return (find_passages(docs, benchmark, window).where(hit_words() <= F.col("n_words") * max_share)
-            .select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns]))
+    rest = find_passages(docs, benchmark, window, text_col=text_col, max_share=max_share)
+    return rest.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

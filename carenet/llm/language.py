@@ -73,12 +73,12 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``row`` (all columns of ``docs``), ``lang_pred`` and ``score``, the chance the model gives it."""
-    row = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    row = docs.select(F.struct("*").alias("row"))
     schema = T.StructType([row.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def run(batches):
         for batch in batches:
-            told = [model.predict(t.as_py()) for t in batch.column(1)]
+            told = [model.predict(t.as_py()) for t in batch.column(0).field(text_col)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([a for a, _ in told], pa.string()),
                                               pa.array([b for _, b in told], pa.float64())], schema.names)
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carenet.llm.recurring import CANDIDATE_BITS, cells_of, covered, recurring, rolling
+from carenet.llm.recurring import CANDIDATE_BITS, cells_of, covered, partitions_for, recurring, rolling
 from carenet.llm.storage import read_table, stage
 from carenet.llm.words import word_pieces
 
@@ -76,8 +76,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     """
     rows = numbered(docs, text_col)
     texts = rows.select("rid", "text")
-    blocks = stage(recurring(texts.withColumn("extra", F.lit(None).cast("binary")), block_seeds(window), bits=CANDIDATE_BITS), "blocks")
-    windows = stage(recurring(texts.join(blocks, "rid"), window_seeds(window)), "windows")
+    partitions = partitions_for(texts)
+    blocks = stage(recurring(texts.withColumn("extra", F.lit(None).cast("binary")), block_seeds(window), partitions, CANDIDATE_BITS), "blocks")
+    windows = stage(recurring(texts.join(blocks, "rid"), window_seeds(window), partitions), "windows")
     schema = T.StructType([rows.schema["row"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("kept", T.StringType())])
 

@@ -21,8 +21,11 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PACK = 1 << 20  # pieces packed together
+PARTITION_BYTES = 16 << 20  # of text, whose pieces meet in one partition
+SPREAD = 4  # buckets in a partition
 CANDIDATE_BITS = 40  # of a hash within its bucket; pieces that only seem to recur are found out later
 ODD = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
@@ -145,6 +148,19 @@ def addressed(ids: np.ndarray, cells: np.ndarray, buckets: int) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(bucket[np.append(0, cuts)]), pa.array(packs, pa.binary())], ["bucket", "pieces"])
 
 
+def addressed_together(answers: Iterator[tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """:func:`addressed` for all answers of a task at once, or as many as :data:`PACK`."""
+    held, size = [], 0
+    for ids, cells in answers:
+        held.append((ids, cells))
+        size += len(ids)
+        if size > PACK:
+            yield addressed(*(np.concatenate(c) for c in zip(*held)), buckets)
+            held, size = [], 0
+    if size:
+        yield addressed(*(np.concatenate(c) for c in zip(*held)), buckets)
+
+
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document with all its cells, from answers sorted by bucket."""
     def told(packs):
@@ -170,8 +186,8 @@ def by_document(answers: DataFrame, partitions: int) -> DataFrame:
     return answers.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(_gather, "rid long, extra binary")
 
 
-def _meet(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Answers about the recurring pieces in packs sorted by bucket."""
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents and cells of the recurring pieces in packs sorted by bucket."""
     def settle(packs):
         ids = np.concatenate([p[0] for p in packs])
         starts = np.cumsum([0, *(len(p[0]) for p in packs[:-1])])
@@ -180,34 +196,36 @@ def _meet(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         found = (flags & 2) > 0
         sent = np.flatnonzero(flags & 1)
         found[sent] |= shared(hashes, (flags[sent] & 4) > 0)[0]
-        if found.any():
-            yield addressed(ids[owner[found]], cells[found].astype(np.int64), buckets)
+        return ids[owner[found]], cells[found].astype(np.int64)
 
     now, packs = None, []
     for batch in batches:
         for bucket, pieces in zip(batch.column(0).to_pylist(), batch.column(1)):
             if bucket != now and packs:
-                yield from settle(packs)
+                yield settle(packs)
                 packs = []
             now = bucket
             packs.append(unpack(pieces.as_py()))
     if packs:
-        yield from settle(packs)
+        yield settle(packs)
+
+
+def partitions_for(texts: DataFrame) -> int:
+    """Partitions of the exchanges: one for each :data:`PARTITION_BYTES` of ``text``, so what a task holds doesn't grow with the corpus."""
+    return 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PARTITION_BYTES
 
 
-def recurring(rows: DataFrame, seeder: Seeder, spread: int = 4, bits: int = 64) -> DataFrame:
+def recurring(rows: DataFrame, seeder: Seeder, partitions: int, bits: int = 64) -> DataFrame:
     """``rid`` and ``extra`` (packed cells) of documents where pieces recur.
 
     ``rows`` has ``rid`` (a long), ``text`` and ``extra``, which the seeder
-    gets.  Buckets are ``spread`` times the shuffle partitions, so a bucket's
-    size follows from the session's settings, not from the corpus.  Of each
+    gets.  Each partition settles :data:`SPREAD` buckets of hashes, one after the other.  Of each
     hash, ``bits`` are sent: fewer save room where a later step compares the
     pieces found once more.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packs = rows.select("rid", "text", "extra").mapInArrow(_packs(seeder, partitions * spread, bits), "bucket long, pieces binary")
+    packs = rows.select("rid", "text", "extra").mapInArrow(_packs(seeder, partitions * SPREAD, bits), "bucket long, pieces binary")
     met = packs.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        lambda batches: _meet(batches, partitions), "bucket long, pieces binary")
+        lambda batches: addressed_together(_meet(batches), partitions), "bucket long, pieces binary")
     return by_document(met, partitions)
 
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carenet.llm.passages import numbered
-from carenet.llm.recurring import CANDIDATE_BITS, addressed, by_document, cells_of, covered, pack, recurring, rolling, unpack
+from carenet.llm.recurring import (CANDIDATE_BITS, SPREAD, addressed_together, by_document, cells_of, covered, pack,
+                                     partitions_for, recurring, rolling, unpack)
 from carenet.llm.storage import read_table, stage
 from carenet.llm.suffixes import VALUES, Suffixes
 
@@ -173,10 +174,10 @@ def same_surroundings(hashes, n, at, places, begins, bodies, length: int) -> np.
     return out
 
 
-def _marks(length: int, buckets: int):
-    """Answers with the starts of strings to cut, from packs sorted by bucket."""
+def _marks(length: int):
+    """Documents and the starts of strings to cut there, from packs sorted by bucket."""
     def strings(rids, first, n):
-        return addressed(rids, first * RUN + n - 1, buckets)
+        return rids, first * RUN + n - 1
 
     def settle(packs):
         hashes, first, n, at, rids, places, bodies = (np.concatenate(c) for c in zip(*packs))
@@ -228,12 +229,13 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, id_col: str = "doc
     """``row`` (all columns of ``docs``), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes that stay)."""
     rows = numbered(docs, text_col).withColumn("place", F.coalesce(F.col(f"row.`{id_col}`").cast("long"), F.lit(LAST)))
     texts = rows.select("rid", "place", "text")
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stage(recurring(texts.withColumn("extra", F.lit(None).cast("binary")), anchor_seeds(length), bits=CANDIDATE_BITS), "anchors")
-    strings = texts.join(found, "rid").mapInArrow(_surroundings(length, buckets), "bucket long, strings binary")
+    partitions = partitions_for(texts)
+    found = stage(recurring(texts.withColumn("extra", F.lit(None).cast("binary")), anchor_seeds(length), partitions, CANDIDATE_BITS), "anchors")
+    strings = texts.join(found, "rid").mapInArrow(_surroundings(length, partitions * SPREAD), "bucket long, strings binary")
     spread = F.when(F.col("bucket") < 0, F.xxhash64("strings")).otherwise(F.col("bucket"))
-    marks = by_document(strings.repartition(buckets // 4, spread).sortWithinPartitions("bucket").mapInArrow(
-        _marks(length, buckets // 4), "bucket long, pieces binary"), buckets // 4)
+    settle = _marks(length)
+    marks = by_document(strings.repartition(partitions, spread).sortWithinPartitions("bucket").mapInArrow(
+        lambda batches: addressed_together(settle(batches), partitions), "bucket long, pieces binary"), partitions)
     schema = T.StructType([rows.schema["row"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                            T.StructField("kept", T.BinaryType())])
 

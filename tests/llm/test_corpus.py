@@ -60,22 +60,35 @@ def test_shared_lines(docs, rows):
     assert any(n for *_, n in got.values())
 
 
+def plain_targets(sizes, share, most):
+    """Targets by clamping the sources that exceed their cap and sharing the rest anew, one round after the other."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (3, 1, 2)[k % 3] for k, s in enumerate(names)}
+    total, full = share * sum(sizes.values()), set()
+    while True:
+        rest = total - sum(most * sizes[s] for s in full)
+        free = sum(weight[s] for s in names if s not in full)
+        over = {s for s in names if s not in full and rest * weight[s] / free > most * sizes[s]}
+        if not over:
+            return {s: most * sizes[s] if s in full else rest * weight[s] / free for s in names}
+        full |= over
+
+
 def test_mix_meets_targets(docs, rows):
-    sized = docs.withColumn("words", mixing.word_count(docs.text))
-    order = {r.doc_id: r.at % 2 ** 64 for r in sized.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "words").alias("at")).collect()}
-    plan = sorted(mixing.plan_mix(sized).collect(), key=lambda r: order[r.row.doc_id])
-    taken, target, size, reachable = Counter(), {}, Counter(), {}
+    plan = mixing.plan_mix(docs).collect()
+    words = {r[0]: len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in rows}
+    taken, size = Counter(), Counter()
+    for r in plan:
+        assert r.words == words[r.row.doc_id] and r.copies in (0, 1, 2)
+        taken[r.row.source] += r.copies * r.words
+        size[r.row.source] += r.words
+    wanted = plain_targets(size, 1.5, 2)
     for r in plan:
-        n, s = r.epochs * r.words + r.extra, r.row.source
-        assert n <= 2 * r.words and r.extra in (0, r.words)
-        taken[s] += n
-        size[s] += r.words
-        target[s] = r.target
-        reachable.setdefault(s, [0]).append(size[s])
-    for s, t in target.items():
-        nearest = min(abs(e * size[s] + n - t) for e in (0, 1, 2) for n in reachable[s])
-        assert abs(abs(taken[s] - t) - nearest) <= 1 and t <= 2 * size[s]
-    assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1
+        assert r.target == pytest.approx(wanted[r.row.source]) and r.source_size == size[r.row.source]
+    for s, target in wanted.items():
+        # Near means: no document that may still be taken would bring the source nearer.
+        left = [r.words for r in plan if r.row.source == s and r.copies < 2 and r.words]
+        assert abs(taken[s] - target) <= max(min(left, default=0), 0.01 * target) + 1
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
     written = mixed.collect()
@@ -83,6 +96,16 @@ def test_mix_meets_targets(docs, rows):
     assert sum(len((r.text or "").split()) for r in written) == sum(taken.values())
 
 
+def test_mix_goes_on_after_a_document_that_is_too_long(spark):
+    texts = [("big", "w " * 100_000)] + [("big", "w " * 10)] * 2000 + [("other", "w " * 100)] * 470
+    docs = spark.createDataFrame([(i, t, s, "kept") for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string, words string")
+    for seed in (0, 1, 2):
+        got = (mixing.plan_mix(docs, share=0.2, seed=seed).groupBy("row.source")
+               .agg(F.sum(F.expr("copies * words")).alias("taken"), F.first("target").alias("target")).collect())
+        assert all(abs(r.taken - r.target) <= 0.01 * r.target + 5 for r in got if r.source == "big"), (seed, got)
+    assert {r.words for r in mixing.mixed_documents(docs, share=0.2).select("words").distinct().collect()} == {"kept"}
+
+
 def test_mix_keeps_or_leaves_whole_documents(spark):
     texts = {"short": "one two\n\nthree  four", "long": "five six\n" * 50}
     docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts.items())], "doc_id long, text string, source string")
