@@ -117,14 +117,13 @@ def plan_mix(docs: DataFrame, share: float = 1.5, max_epochs: float = 2.0, seed:
 
     Returns ``row`` (all columns of ``docs``), ``words`` (its size), ``source_size``, ``target`` and ``copies``.
     """
-    words = word_count(F.col(text_col))
-    at = F.xxhash64(F.lit(seed), F.col(id_col), words)
-    place = [F.col(source_col).alias("source"), words.alias("words"), at.alias("at"), F.shiftrightunsigned(at, 64 - SLICE_BITS).alias("slice")]
-    sizes = stage(docs.select(*place), "sizes")
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), F.col(id_col).alias("id"), word_count(F.col(text_col)).alias("words"))
+    rows = rows.withColumn("at", F.xxhash64(F.lit(seed), "id", "words")).withColumn("slice", F.shiftrightunsigned("at", 64 - SLICE_BITS))
+    sizes = stage(rows.select("source", "words", "at", "slice"), "sizes")
     sources = cycled_weights(sizes)
     total = (sources.agg(F.sum("size")).first()[0] or 0) * share
     drawn = draw(sizes, water_fill(sources, total, max_epochs), max_epochs).withColumnRenamed("source", "s")
-    return (docs.select(F.struct("*").alias("row"), *place).join(drawn, F.col("source").eqNullSafe(F.col("s")))
+    return (rows.join(drawn, F.col("source").eqNullSafe(F.col("s")))
                 .select("row", "words", F.col("size").alias("source_size"), "target", copies(max_epochs).alias("copies")))
 
 
