@@ -187,6 +187,8 @@ REPORTS = {
     "patient_summary": research.patient_summary,
     "deidentified_treatments": research.deidentified_treatments,
     "claims_to_audit": research.claims_to_audit,
+    "duplicate_patients": patients.duplicate_patients,
+    "treatment_forecast": care.treatment_forecast,
 }
 
 
