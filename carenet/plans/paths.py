@@ -30,6 +30,11 @@ def treatments(t: Tables, when: Column | None = None) -> DataFrame:
     return tr.dropDuplicates(["treatmentID"])
 
 
+def _of_disease(t: Tables, tr: DataFrame) -> DataFrame:
+    """Treatments with their disease's name, before any larger join: a report on one disease joins only its treatments."""
+    return tr.join(t.disease.select("diseaseID", "diseaseName"), "diseaseID", "inner")
+
+
 def visits(t: Tables, when: Column | None = None, address: bool = False,
            disease: bool = False) -> DataFrame:
     """Treatments of known patients, with the patient's columns.
@@ -39,7 +44,7 @@ def visits(t: Tables, when: Column | None = None, address: bool = False,
     state and city (normalised; rows without an address drop); with
     ``disease`` also diseaseName (unknown diseases drop).
     """
-    tr = treatments(t, when)
+    tr = _of_disease(t, treatments(t, when)) if disease else treatments(t, when)
     pts = t.patients().select("patientID", "personName",
                               norm_gender("gender").alias("gender"),
                               F.col("gender").alias("raw_gender"), "addressID", "dob")
@@ -49,10 +54,7 @@ def visits(t: Tables, when: Column | None = None, address: bool = False,
         addr = t.address.select("addressID", norm_state("state").alias("state"),
                                 norm_city("city").alias("city"))
         pts = pts.join(addr, "addressID", "inner")
-    out = tr.join(pts, "patientID", "inner")
-    if disease:
-        out = out.join(t.disease.select("diseaseID", "diseaseName"), "diseaseID", "inner")
-    return out
+    return tr.join(pts, "patientID", "inner")
 
 
 def claimed(t: Tables, when: Column | None = None, insurer: bool = False) -> DataFrame:
@@ -77,12 +79,11 @@ def scripts(t: Tables, when: Column | None = None, disease: bool = False) -> Dat
     diseaseID; with ``disease`` also diseaseName (unknown diseases drop).
     """
     tr = treatments(t, when).select("treatmentID", "date", "diseaseID")
+    if disease:
+        tr = _of_disease(t, tr)
     pr = t.prescriptions()
     ph = t.pharmacy.select("pharmacyID", "pharmacyName")
-    out = pr.join(tr, "treatmentID", "inner").join(ph, "pharmacyID", "inner")
-    if disease:
-        out = out.join(t.disease.select("diseaseID", "diseaseName"), "diseaseID", "inner")
-    return out
+    return pr.join(tr, "treatmentID", "inner").join(ph, "pharmacyID", "inner")
 
 
 def stock(t: Tables) -> DataFrame:

@@ -26,17 +26,16 @@ from carenet.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
 def latest_by(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
-    """One row per key: the whole row with the largest ``order_col``.
+    """One row per key: the row with the largest ``order_col``; rows that tie there must be copies.
 
-    Written as ``max_by`` over a struct so it is a plain aggregate (partial
+    Written as one ``max_by`` per column, so it is a plain aggregate (partial
     aggregation before the shuffle) rather than a window that would buffer a
-    whole key group in one task.
+    whole key group in one task, and columns that a report doesn't use are
+    not even read.
     """
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (df.groupBy(*keys)
-              .agg(F.max_by(packed, F.col(order_col)).alias("_row"))
-              .select(*keys, *[F.col("_row")[c].alias(c) for c in others]))
+    return df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(f"latest_{c}") for c in others]).select(
+        *keys, *[F.col(f"latest_{c}").alias(c) for c in others])
 
 
 class _LazyFrames(dict):

@@ -185,3 +185,18 @@ def test_log_after_a_stop_between_its_writes(spark, monkeypatch):
     log = stock.read_stock_change_log(spark, root).collect()
     assert {r.seq: r.quantity for r in log} == {2: 20, 4: -40, 5: 5, 6: -30}
     assert sorted(r.id for r in log) == [1, 2, 3, 4]
+
+
+def test_log_of_many_batches_reads_merged_tails(spark, monkeypatch):
+    """With tails merged every second batch the log still equals a plain replay, also for late records."""
+    monkeypatch.setattr(stock, "FULL_EVERY", 2)
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
+    parts = [[keep(1, 1, 5, seq=1), keep(2, 2, 7, seq=2)], [keep(1, 1, 9, seq=4)], [keep(3, 3, 1, seq=5)], [keep(1, 1, 2, seq=3)],
+             [keep(2, 2, 8, seq=8)], [keep(2, 2, 1, seq=7), keep(1, 1, 1, seq=9)]]
+    for part in parts:
+        stock.append_stock_changes(spark, bundle(spark, keep=part).keep, root)
+    log = stock.read_stock_change_log(spark, root).collect()
+    assert sorted(((r.pharmacyID, r.medicineID, r.seq, r.quantity) for r in log), key=lambda x: x[2]) == _brute_changes(sum(parts, []))
+    merged = {r.batch for r in spark.read.schema(stock.META_SCHEMA).parquet(f"{root}/meta").where("full").collect()}
+    assert merged == {2, 4}
+    assert spark.read.parquet(f"{root}/tails/batch=4").count() == 3
