@@ -46,9 +46,18 @@ def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def line_hashes(text: Column) -> Column:
-    """The hashes of a text's lines, each once."""
-    return F.array_compact(F.array_distinct(F.transform(split_lines(text), lambda x: key_hash(line_key(x)))))
+def lines_by_hash(docs: DataFrame, text: Column, keys: list[Column]) -> DataFrame:
+    """``keys``, hash (``h1``, ``h2``) and position (``at``) of every line that isn't blank; ``new`` marks one line of each hash in a text.
+
+    A text's lines are put in order by hash, so repeated ones stand together
+    and the work doesn't grow with the square of its lines.
+    """
+    hashed = F.transform(split_lines(text), lambda x, i: F.struct(key_hash(line_key(x)).alias("h"), i.alias("at")))
+    rows = docs.select(*keys, F.sort_array(F.filter(hashed, lambda x: x["h"].isNotNull())).alias("ordered"))
+    marked = F.transform("ordered", lambda x, i: F.struct(
+        x["h"].alias("h"), x["at"].alias("at"), (~x["h"].eqNullSafe(F.get("ordered", i - 1)["h"])).alias("new")))
+    rows = rows.withColumn("line", F.explode(marked)).drop("ordered")
+    return rows.select("*", "line.h.h1", "line.h.h2", "line.at", "line.new").drop("line")
 
 
 class LineRuns:
@@ -92,7 +101,8 @@ def drop_shared_lines(docs: DataFrame, runs: LineRuns | None = None, min_docs: i
 
     The documents are first added to ``runs`` (a new set by default) in
     ``batches`` batches.  ``text_col`` then holds the lines that stay, and
-    ``n_lines`` and ``n_dropped`` count the lines before and dropped.
+    ``n_lines`` and ``n_dropped`` count the lines before and dropped; columns
+    of these names are replaced.
     """
     spark = docs.sparkSession
     runs = runs or LineRuns(spark)
@@ -100,15 +110,14 @@ def drop_shared_lines(docs: DataFrame, runs: LineRuns | None = None, min_docs: i
     # A row is known by 128 bits of its columns; equal rows lose the same lines.
     row = [F.xxhash64(text, *[F.col(f"`{c}`") for c, t in docs.dtypes if c != text_col and "map<" not in t]),
            F.xxhash64(F.lit(1), text)]
-    found = stage(docs.select(row[0].alias("r1"), row[1].alias("r2"), F.explode(line_hashes(text)).alias("h"))
-                      .select("r1", "r2", "h.h1", "h.h2"), "lines")
+    found = stage(lines_by_hash(docs, text, [row[0].alias("r1"), row[1].alias("r2")]), "lines")
     for k in range(batches):
-        runs.add(found.where(F.pmod("r2", F.lit(batches)) == k).select("h1", "h2"))
+        runs.add(found.where(F.col("new") & (F.pmod("r2", F.lit(batches)) == k)).select("h1", "h2"))
     dropped = (found.join(stage(runs.shared(min_docs), "shared-lines"), ["h1", "h2"], "left_semi")
-                    .groupBy("r1", "r2").agg(F.collect_set(F.struct("h1", "h2")).alias("gone")))
+                    .groupBy("r1", "r2").agg(F.collect_list("at").alias("gone")))
     keyed = docs.select(F.struct("*").alias("row"), row[0].alias("r1"), row[1].alias("r2"))
     kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda x: ~F.coalesce(F.array_contains(F.col("gone"), key_hash(line_key(x))), F.lit(False))))
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"), lambda at: F.get("lines", at)))
     return (keyed.join(dropped, ["r1", "r2"], "left").withColumn("lines", split_lines(F.col(f"row.`{text_col}`")))
                  .select("row", F.size("lines").cast("long").alias("n_lines"), kept.alias("kept"))
                  .select(*[F.array_join("kept", "\n").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c)

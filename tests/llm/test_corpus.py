@@ -6,6 +6,7 @@ All texts, names, addresses and numbers here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,15 @@ def test_shared_lines(docs, rows):
     assert any(n for *_, n in got.values())
 
 
+def test_texts_of_very_many_shared_lines(spark):
+    text = "\n".join(f"Line {i % 60_000}" for i in range(100_000))
+    docs = spark.createDataFrame([(i, text + f"\nown {i}") for i in range(10)], "doc_id long, text string")
+    start = time.monotonic()
+    got = lines.drop_shared_lines(docs).collect()
+    assert time.monotonic() - start < 60
+    assert {(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in got} == {(i, f"own {i}", 100_001, 100_000) for i in range(10)}
+
+
 def plain_targets(sizes, share, most):
     """Targets by clamping the sources that exceed their cap and sharing the rest anew, one round after the other."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
