@@ -4,9 +4,11 @@ r"""Lines that many documents share: menus, notices, licence lines.
 runs of 128-bit line hashes in levels: a new batch of documents adds one run
 to level 0, and once a level holds ``fanout`` runs they are merged into one
 run of the next level.  So each hash is rewritten once per level, and a new
-batch never touches the documents of earlier ones.  Whether enough documents
-share a line is known only after the last batch: then a semi-join with the
-merged runs finds each document's shared lines, and these are filtered out.
+batch never touches the documents of earlier ones.  A line that one run has
+seen in enough documents needs no more counting: each new batch is anti-joined
+with these lines before its own run is written, so the most common lines stop
+taking part early.  Other lines are known to be shared only after the last
+batch, when the runs' counts are added up.
 
 A line's key is the line without white space at both ends and with A-Z in
 lower case.  Everything here is DataFrame code.
@@ -63,49 +65,56 @@ def lines_by_hash(docs: DataFrame, text: Column, keys: list[Column]) -> DataFram
 class LineRuns:
     """Levelled sorted runs of line hashes with document counts.
 
-    ``runs`` lists (level, path) and can be stored and passed back in to go
-    on with the same runs in a later session.
+    A line counts as shared from ``min_docs`` documents on.  ``runs`` lists
+    (level, path) and can be stored and passed back in to go on with the same
+    runs in a later session.
     """
 
-    def __init__(self, spark: SparkSession, fanout: int = 4, runs: list[tuple[int, str]] | None = None):
-        self.spark, self.fanout, self.runs = spark, fanout, list(runs or [])
+    def __init__(self, spark: SparkSession, min_docs: int = 10, fanout: int = 4, runs: list[tuple[int, str]] | None = None):
+        self.spark, self.min_docs, self.fanout, self.runs = spark, min_docs, fanout, list(runs or [])
 
     def _write(self, counts: DataFrame, level: int) -> None:
         path = shared_folder(self.spark, f"line-run-{level}")
-        counts.repartitionByRange("h1", "h2").sortWithinPartitions("h1", "h2").write.parquet(path)
+        counts.sortWithinPartitions("h1", "h2").write.parquet(path)
         self.runs.append((level, path))
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        return reduce(DataFrame.unionAll, [self.spark.read.schema("h1 long, h2 long, docs long").parquet(p) for p in paths])
+
     def _merged(self, paths: list[str]) -> DataFrame:
-        runs = [self.spark.read.schema("h1 long, h2 long, docs long").parquet(p) for p in paths]
-        return reduce(DataFrame.unionAll, runs).groupBy("h1", "h2").agg(F.sum("docs").alias("docs"))
+        return self._read(paths).groupBy("h1", "h2").agg(F.sum("docs").alias("docs"))
 
     def add(self, hashes: DataFrame) -> None:
         """Add a batch: rows (h1, h2), one for each document and different line in it."""
-        self._write(hashes.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("docs")), 0)
+        counts = hashes.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("docs"))
+        if self.runs:
+            settled = self._read([p for _, p in self.runs]).where(F.col("docs") >= self.min_docs)
+            counts = counts.join(settled, ["h1", "h2"], "left_anti")
+        self._write(counts, 0)
         level = 0
         while len(full := [p for k, p in self.runs if k == level]) >= self.fanout:
             self._write(self._merged(full), level + 1)
             self.runs = [(k, p) for k, p in self.runs if p not in full]
             level += 1
 
-    def shared(self, min_docs: int) -> DataFrame:
+    def shared(self) -> DataFrame:
         """Hashes of lines found in at least ``min_docs`` documents of all batches."""
         if not self.runs:
             return self.spark.createDataFrame([], "h1 long, h2 long")
-        return self._merged([p for _, p in self.runs]).where(F.col("docs") >= min_docs).select("h1", "h2")
+        return self._merged([p for _, p in self.runs]).where(F.col("docs") >= self.min_docs).select("h1", "h2")
 
 
 def drop_shared_lines(docs: DataFrame, runs: LineRuns | None = None, min_docs: int = 10, batches: int = 4,
                       text_col: str = "text") -> DataFrame:
     """``docs`` without the lines found in at least ``min_docs`` documents.
 
-    The documents are first added to ``runs`` (a new set by default) in
-    ``batches`` batches.  ``text_col`` then holds the lines that stay, and
+    The documents are first added to ``runs`` in ``batches`` batches; given
+    runs keep their own ``min_docs``.  ``text_col`` then holds the lines that stay, and
     ``n_lines`` and ``n_dropped`` count the lines before and dropped; columns
     of these names are replaced.
     """
     spark = docs.sparkSession
-    runs = runs or LineRuns(spark)
+    runs = runs or LineRuns(spark, min_docs)
     text = F.col(text_col)
     # A row is known by 128 bits of its columns; equal rows lose the same lines.
     row = [F.xxhash64(text, *[F.col(f"`{c}`") for c, t in docs.dtypes if c != text_col and "map<" not in t]),
@@ -113,7 +122,7 @@ def drop_shared_lines(docs: DataFrame, runs: LineRuns | None = None, min_docs: i
     found = stage(lines_by_hash(docs, text, [row[0].alias("r1"), row[1].alias("r2")]), "lines")
     for k in range(batches):
         runs.add(found.where(F.col("new") & (F.pmod("r2", F.lit(batches)) == k)).select("h1", "h2"))
-    dropped = (found.join(stage(runs.shared(min_docs), "shared-lines"), ["h1", "h2"], "left_semi")
+    dropped = (found.join(stage(runs.shared(), "shared-lines"), ["h1", "h2"], "left_semi")
                     .groupBy("r1", "r2").agg(F.collect_list("at").alias("gone")))
     keyed = docs.select(F.struct("*").alias("row"), row[0].alias("r1"), row[1].alias("r2"))
     kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
