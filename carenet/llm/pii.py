@@ -1,10 +1,12 @@
 r"""Personal data in texts: e-mail addresses, IP addresses, card and phone numbers.
 
 Fixed patterns find what is written by the rules.  A character-level
-bidirectional LSTM with CRF transitions, trained from spans that the patterns
-label in a sample of texts, adds what is written a little differently.  All
-four kinds need a digit or an ``@``, so the tagger reads exactly the windows
-around these; windows overlap, and each character's scores come from the
+bidirectional LSTM with CRF transitions adds what is written a little
+differently: ``name @ host . org``, a phone number without its ``+``, an IP
+address with spaces.  It learns from spans that the patterns label in a sample
+of texts, as they stand and rewritten in such loose forms.  All four kinds need
+a digit or an ``@``, so the tagger reads exactly the windows around these;
+windows overlap, and each character's scores come from the
 window that sees most of its surroundings before one decoding runs over the
 whole stretch.
 
@@ -15,16 +17,19 @@ span there is no tagger and the patterns alone decide.
 
 from __future__ import annotations
 
+import random
 import re
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carenet.llm import tagger
-from carenet.llm.storage import read_table
+from carenet.llm.storage import read_table, stage
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -95,25 +100,63 @@ def with_added(text: str, base: dict[str, list[Span]], model: tagger.Tagger | No
     return out
 
 
+# How people write the four kinds when they don't keep to the rules.
+LOOSE = {
+    "email": (lambda s: s.replace("@", " @ "), lambda s: s.replace("@", "(@)"), lambda s: " . ".join(s.replace("@", " @ ").rsplit(".", 1))),
+    "ip": (lambda s: s.replace(".", " . "), lambda s: s.replace(".", ". "), lambda s: s.replace(".", " .")),
+    "card": (lambda s: ".".join(re.findall("..?.?.?", digits_of(s))), lambda s: " - ".join(re.findall("..?.?.?", digits_of(s)))),
+    "phone": (lambda s: s[1:], lambda s: "00" + s[1:], lambda s: "+ " + s[1:]),
+}
+
+
+def loosened(window: str, marks: np.ndarray, rng: random.Random) -> tuple[str, np.ndarray]:
+    """A labelled window with its spans in loose forms and the marks moved along, cut to a window's width."""
+    text, moved, last = [], [], 0
+    for kind, start, end in tagger.tag_runs(marks.tolist()):
+        body = rng.choice(LOOSE[KINDS[kind]])(window[start:end])
+        text += [window[last:start], body]
+        moved += [*marks[last:start].tolist(), *([1 + 2 * kind] + [2 + 2 * kind] * (len(body) - 1))[:len(body)]]
+        last = end
+    text.append(window[last:])
+    moved += marks[last:].tolist()
+    return "".join(text)[:tagger.WIDTH], np.array(moved[:tagger.WIDTH], np.int8)
+
+
 def train(docs: DataFrame, text_col: str = "text", max_windows: int = 1500) -> tagger.Tagger | None:
-    """A tagger from about ``max_windows`` windows with digits or ``@``, half of them with a span of the patterns."""
+    """A tagger from at most ``max_windows`` different windows with digits or ``@``, half of them with a span of the patterns.
+
+    Those with the smallest hashes are taken.  Each task keeps no more than
+    that of its own, and one task picks among them, so the driver gets the
+    sample alone.
+    """
+    most = max_windows // 2
+
     def windows(batches):
+        kept = {True: {}, False: {}}
         for batch in batches:
-            made = []
             for text in (t.as_py() or "" for t in batch.column(0)):
                 spans = [(k, *s) for k, kind in enumerate(base_spans(text).values()) for s in kind]
-                made += tagger.labelled_windows(text, spans)
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in made], pa.string()), pa.array([m.tobytes() for _, m in made], pa.binary()),
-                                              pa.array([bool(m.any()) for _, m in made], pa.bool_())], ["window", "marks", "found"])
-
-    found = docs.select(text_col).mapInArrow(windows, "window string, marks binary, found boolean")
+                for window, marks in tagger.labelled_windows(text, spans):
+                    kept[bool(marks.any())][xxhash.xxh3_64_intdigest(window.encode()) >> 1, window] = marks.tobytes()
+                for found, rows in kept.items():
+                    if len(rows) > 8 * most:
+                        kept[found] = {k: rows[k] for k in nsmallest(most, rows)}
+        rows = [(*k, rows[k], found) for found, rows in kept.items() for k in nsmallest(most, rows)]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+
+    schema = pa.schema([("place", pa.int64()), ("window", pa.string()), ("marks", pa.binary()), ("found", pa.bool_())])
+    made = stage(docs.select(text_col).mapInArrow(windows, "place long, window string, marks binary, found boolean"), "tagger-windows")
+    made = made.groupBy("found", "place", "window").agg(F.min("marks").alias("marks"))
     rows = []
     for wanted in (True, False):
-        # The windows with the smallest hashes: a seeded sample that each task bounds before the driver sees it.
-        rows += (found.where(F.col("found") == wanted).orderBy(F.xxhash64("window"), "window").limit(max_windows // 2)).collect()
+        rows += stage(made.where(F.col("found") == wanted).orderBy("place", "window").limit(most), "tagger-sample").collect()
     if not any(r.found for r in rows):
         return None
-    return tagger.train([(r.window, np.frombuffer(r.marks, np.int8)) for r in rows], len(KINDS))
+    rows.sort(key=lambda r: (not r.found, r.place, r.window))
+    rng = random.Random(0)
+    examples = [(r.window, np.frombuffer(r.marks, np.int8)) for r in rows]
+    found = [e for e, r in zip(examples, rows) if r.found]
+    return tagger.train(examples + [loosened(*found[k % len(found)], rng) for k in range(most)], len(KINDS))
 
 
 def find_personal_data(docs: DataFrame, model: tagger.Tagger | None, text_col: str = "text") -> DataFrame:

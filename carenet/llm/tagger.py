@@ -172,8 +172,8 @@ def tag_runs(tags: list[int]) -> Iterator[tuple[int, int, int]]:
             start = i
 
 
-def train(windows: list[tuple[str, np.ndarray]], kinds: int, units: int = 12, epochs: int = 12, rate: float = 0.02, seed: int = 0) -> Tagger:
-    """Fit a tagger to windows and their tags."""
+def train(windows: list[tuple[str, np.ndarray]], kinds: int, units: int = 12, steps: int = 500, rate: float = 0.02, seed: int = 0) -> Tagger:
+    """Fit a tagger to windows and their tags in about ``steps`` steps of some 50 windows, however few there are."""
     rng, tags = np.random.default_rng(seed), 1 + 2 * kinds
     shapes = {"fx": (CLASSES, 4 * units), "fh": (units, 4 * units), "bx": (CLASSES, 4 * units), "bh": (units, 4 * units),
               "out": (2 * units, tags), "bias": (tags,), "moves": (tags, tags)}
@@ -183,7 +183,7 @@ def train(windows: list[tuple[str, np.ndarray]], kinds: int, units: int = 12, ep
     for k, (text, marks) in enumerate(windows):
         x[:len(marks), k], y[:len(marks), k] = char_classes(text), marks
     first, second, step = {k: 0.0 for k in w}, {k: 0.0 for k in w}, 0
-    for _ in range(epochs):
+    while step < steps:
         order = rng.permutation(len(windows))
         for rows in np.array_split(order, max(1, len(order) // 50)):
             step += 1

@@ -61,6 +61,18 @@ def test_shared_lines(docs, rows):
     assert any(n for *_, n in got.values())
 
 
+def test_lines_known_to_be_shared_are_counted_no_more(spark):
+    runs = lines.LineRuns(spark, min_docs=3, fanout=3)
+    batches = [[1, 1, 1, 2, 4], [1, 1, 2, 3], [1, 2, 3, 4], [1, 2, 5, 5, 5], [5, 4]]
+    written = []
+    for batch in batches:
+        before = set(runs.runs)
+        runs.add(spark.createDataFrame([(h, -h) for h in batch], "h1 long, h2 long"))
+        written.append({r.h1: r.docs for _, path in set(runs.runs) - before for r in spark.read.parquet(path).collect()})
+    assert written == [{1: 3, 2: 1, 4: 1}, {2: 1, 3: 1}, {1: 3, 2: 3, 3: 2, 4: 2}, {5: 3}, {4: 1}]
+    assert {r.h1 for r in runs.shared().collect()} == {1, 2, 4, 5}
+
+
 def test_texts_of_very_many_shared_lines(spark):
     text = "\n".join(f"Line {i % 60_000}" for i in range(100_000))
     docs = spark.createDataFrame([(i, text + f"\nown {i}") for i in range(10)], "doc_id long, text string")
@@ -242,6 +254,28 @@ def test_tagger_learns_phone_numbers_and_base_spans_stay(spark):
     assert pii.train(docs.where("text = ''")) is None
 
 
+def test_tagger_finds_loose_forms_and_leaves_other_numbers(spark):
+    rng = random.Random(6)
+    name = lambda: rng.choice(["ann", "j.doe", "bob_7", "info"])
+    digits = lambda n: str(rng.randint(10 ** (n - 1), 10 ** n - 1))
+    strict = {"email": lambda: f"{name()}@site{rng.randint(1, 9)}.{rng.choice(['org', 'com'])}", "phone": lambda: f"+{digits(2)} {digits(3)} {digits(3)} {digits(4)}",
+              "ip": lambda: ".".join(str(rng.randint(1, 255)) for _ in range(4))}
+    other = lambda: rng.choice([f"in {digits(4)}", f"room {digits(2)}, floor {digits(1)}", f"{digits(1)},{digits(3)}.00 paid", f"pages {digits(3)}-{digits(3)}"])
+    texts = [f"{prose(rng, 12)} {make()} {prose(rng, 12)}" for make in [*strict.values(), other] for _ in range(150)]
+    model = pii.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    loose = {"email": lambda: strict["email"]().replace("@", " @ "), "phone": lambda: strict["phone"]()[1:], "ip": lambda: strict["ip"]().replace(".", " . ")}
+    for kind, make in loose.items():
+        hits = 0
+        for _ in range(100):
+            start, body = prose(rng, 12) + " ", make()
+            text = f"{start}{body} {prose(rng, 12)}"
+            assert not any(pii.base_spans(text).values())
+            hits += any(a < len(start) + len(body) and len(start) < b for a, b in pii.with_added(text, pii.base_spans(text), model)[kind])
+        assert hits >= 80, kind
+    alarms = sum(any(pii.with_added(t, pii.base_spans(t), model).values()) for t in (f"{prose(rng, 12)} {other()} {prose(rng, 12)}" for _ in range(200)))
+    assert alarms <= 4
+
+
 def test_language_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(4)
     tongues = {"xx": "alba corra minta".split(), "yy": "zuk gruz tevk".split()}
