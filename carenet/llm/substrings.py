@@ -5,9 +5,8 @@ short grams in it, its anchor, so equal strings have equal anchors.  First
 the anchors that recur are found.  Then each is sent, with the strings it
 names, to the place of its hash; there the strings are sorted as suffixes,
 equal ones stand side by side, and all but those of the document with the
-smallest id are marked.  Strings whose hash no other string there has are
-left out of the sort, and strings of one hash enter it as one run.  Marked
-bytes are cut from the texts.
+smallest id are marked.  Copies of a whole surrounding, such as those in copied
+texts, are settled before the sort.  Marked bytes are cut from the texts.
 
 Defined results: a null text is an empty one; a text shorter than ``length``
 loses nothing; rows that repeat an id don't remove each other's strings; rows
@@ -131,22 +130,10 @@ def later_strings(hashes, n, at, places, bodies, length: int) -> tuple[np.ndarra
     number = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
     starts, distance = begins[piece] + number, at[piece] - number
     text = Suffixes(bodies, length)
-    whole = text.whole(starts, length)
-    ordered = np.sort(whole)
-    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(shared):
-        return piece[:0], number[:0]
-    found = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, whole), len(shared) - 1)] == whole)
-    piece, number, starts, distance, whole = (x[found] for x in (piece, number, starts, distance, whole))
-    order = np.lexsort((places[piece], whole, distance, hashes[piece]))
-    piece, number, starts, distance, whole = (x[order] for x in (piece, number, starts, distance, whole))
-    same = (hashes[piece][1:] == hashes[piece][:-1]) & (distance[1:] == distance[:-1])
-    groups = np.cumsum(np.append(0, ~same))
-    runs = np.flatnonzero(np.append(True, ~same | (whole[1:] != whole[:-1])))
-    sizes = np.diff(np.append(runs, len(starts)))
-    order = text.order(starts[runs], groups[runs])
-    runs, sizes = runs[order], sizes[order]
-    order = np.repeat(runs - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(starts))  # equal strings stay in the order of places
+    order = np.lexsort((places[piece], distance, hashes[piece]))
+    piece, number, starts, distance = (x[order] for x in (piece, number, starts, distance))
+    groups = np.cumsum(np.append(0, (np.diff(hashes[piece]) != 0) | (np.diff(distance) != 0)))
+    order = text.order(starts, groups)  # equal strings stay in the order of places
     piece, number, starts, groups = (x[order] for x in (piece, number, starts, groups))
     equal = np.append(False, (groups[1:] == groups[:-1]) & text.equal(starts[1:], starts[:-1]))
     head = np.maximum.accumulate(np.where(equal, 0, np.arange(len(equal))))

@@ -222,6 +222,20 @@ def test_repeated_strings(docs, rows):
         assert bytes(got[i].kept) == bytes(x for k, x in enumerate(data) if k not in gone)
 
 
+def test_equal_strings_meet_by_their_suffix_order(monkeypatch):
+    """Copies apart from each other are only found once the sort has brought them together."""
+    first, second = b"a" * 50, b"a" * 49 + b"b"
+    bodies = np.frombuffer(first + second + first + second, np.uint8)
+    one = np.ones(4, np.int64)
+
+    def found():
+        return substrings.later_strings(one.astype(np.uint64), one, 0 * one, np.arange(4), bodies, 50)[0].tolist()
+
+    assert sorted(found()) == [2, 3]
+    monkeypatch.setattr(suffixes.Suffixes, "order", lambda self, starts, groups: np.arange(len(starts)))
+    assert found() == []
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     for _ in range(100):
