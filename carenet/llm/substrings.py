@@ -130,12 +130,16 @@ def later_strings(hashes, n, at, places, bodies, length: int) -> tuple[np.ndarra
     number = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
     starts, distance = begins[piece] + number, at[piece] - number
     text = Suffixes(bodies, length)
-    order = np.lexsort((places[piece], distance, hashes[piece]))
-    piece, number, starts, distance = (x[order] for x in (piece, number, starts, distance))
-    groups = np.cumsum(np.append(0, (np.diff(hashes[piece]) != 0) | (np.diff(distance) != 0)))
-    order = text.order(starts, groups)  # equal strings stay in the order of places
-    piece, number, starts, groups = (x[order] for x in (piece, number, starts, groups))
-    equal = np.append(False, (groups[1:] == groups[:-1]) & text.equal(starts[1:], starts[:-1]))
+    # Strings with one anchor at one distance and the same first bytes are sorted on.
+    keys = text.leading(starts), distance, hashes[piece]
+    order = np.lexsort((places[piece], *keys))
+    new = np.append(True, np.any([np.diff(k[order]) != 0 for k in keys], axis=0))
+    several = ~(new & np.append(new[1:], True))
+    order, groups = order[several], np.cumsum(new)[several]
+    order = order[text.order(starts[order], groups)]  # equal strings stay in the order of places
+    piece, number, starts = (x[order] for x in (piece, number, starts))
+    equal = np.append(False, groups[1:] == groups[:-1])[:len(order)]
+    equal[equal] = text.equal(starts[equal], starts[np.flatnonzero(equal) - 1])
     head = np.maximum.accumulate(np.where(equal, 0, np.arange(len(equal))))
     later = places[piece] > places[piece[head]]
     return piece[later], number[later]

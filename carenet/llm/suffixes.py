@@ -2,7 +2,8 @@
 
 Prefix sums of a polynomial give the hash of any stretch of the buffer in
 constant time, so a binary search finds how far two suffixes agree, and one
-comparison costs the logarithm of the depth.  A merge sort built on it runs
+comparison costs the logarithm of the depth.  It is left out where the
+hashes of all bytes are equal.  A merge sort built on it runs
 over all groups of suffixes at once: each pass merges neighbouring runs by
 finding every suffix's rank in the other run.
 """
@@ -41,33 +42,51 @@ class Suffixes:
             step //= 2
         return common
 
+    def leading(self, a: np.ndarray) -> np.ndarray:
+        """The first 8 bytes of the suffixes as numbers in the same order, to sort by before the rest; 0 if fewer count."""
+        if self.depth < 8:
+            return np.zeros(len(a), np.uint64)
+        return np.ndarray(len(self.buffer) - 7, ">u8", self.buffer, strides=(1,))[a].astype(np.uint64)
+
     def order(self, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """The order of the suffixes at ``starts`` within each group; ``groups`` must be sorted. Equal ones keep their order."""
-        n = len(starts)
+        n, whole = len(starts), self.whole(starts, self.depth)
+
+        def before(i, j):
+            """Whether suffix i comes before suffix j; of equal ones neither does."""
+            out, differ = np.zeros(len(i), bool), np.flatnonzero(whole[i] != whole[j])
+            a, b = starts[i[differ]], starts[j[differ]]
+            common = self.agree(a, b)
+            out[differ] = self.buffer[a + common] < self.buffer[b + common]
+            return out
+
         first = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])) if n else np.zeros(0, np.int64)
         sizes = np.diff(np.append(first, n))
         begin, size = np.repeat(first, sizes), np.repeat(sizes, sizes)
         place = np.arange(n) - begin
-        order, width = np.arange(n), 1
-        while len(slots := np.flatnonzero(size > width)):  # smaller groups are in order
-            run, inside, start, mine = place[slots] // width, place[slots] % width, begin[slots], starts[order[slots]]
+        order, level = np.arange(n), 0
+        while len(slots := np.flatnonzero(size > (width := 1 << level))):  # smaller groups are in order
+            # Neighbouring runs are merged unless the second starts where the first ends, or later.
+            second = slots[place[slots] & (2 * width - 1) == width]
+            merge = np.zeros(n, bool)
+            merge[second - width] = before(order[second], order[second - 1])
+            slots = slots[merge[slots - (place[slots] & (2 * width - 1))]]
+            run, inside, start, mine = place[slots] >> level, place[slots] & (width - 1), begin[slots], order[slots]
             other = run ^ 1
             at = start + other * width
             high = np.clip(size[slots] - other * width, 0, width)
             low = np.zeros(len(slots), np.int64)
-            active = np.flatnonzero(high > 0)
+            active = np.arange(len(slots))
             while len(active):
                 middle = (low[active] + high[active]) // 2
-                left, right = mine[active], starts[order[at[active] + middle]]
-                common = self.agree(left, right)
-                a, b = self.buffer[left + common], self.buffer[right + common]
-                before = np.where(common >= self.depth, run[active] % 2 == 1, b < a)
-                low[active] = np.where(before, middle + 1, low[active])
-                high[active] = np.where(before, high[active], middle)
+                own, met, right = mine[active], order[at[active] + middle], run[active] % 2 == 1
+                passed = before(np.where(right, own, met), np.where(right, met, own)) ^ right  # equal ones keep their order
+                low[active] = np.where(passed, middle + 1, low[active])
+                high[active] = np.where(passed, high[active], middle)
                 active = active[low[active] < high[active]]
             merged = order.copy()
-            merged[start + np.minimum(run, other) * width + inside + low] = order[slots]
-            order, width = merged, width * 2
+            merged[start + np.minimum(run, other) * width + inside + low] = mine
+            order, level = merged, level + 1
         return order
 
     def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
