@@ -200,3 +200,13 @@ def test_log_of_many_batches_reads_merged_tails(spark, monkeypatch):
     merged = {r.batch for r in spark.read.schema(stock.META_SCHEMA).parquet(f"{root}/meta").where("full").collect()}
     assert merged == {2, 4}
     assert spark.read.parquet(f"{root}/tails/batch=4").count() == 3
+
+
+def test_replays_do_not_read_the_stored_log(spark, tmp_path, monkeypatch):
+    root, records = str(tmp_path / "log"), bundle(spark, keep=_records()).keep
+    stock.append_stock_changes(spark, records, root)
+    before = sorted(map(tuple, stock.read_stock_change_log(spark, root).collect()))
+    with monkeypatch.context() as patched:
+        patched.setattr(stock, "current_log", None)
+        stock.append_stock_changes(spark, records, root)
+    assert sorted(map(tuple, stock.read_stock_change_log(spark, root).collect())) == before
