@@ -10,6 +10,7 @@ import pytest
 from carenet.plans import ingest, quality
 from carenet.sources.io import current_folder
 from carenet.sources.schemas import ALLOWED, FOREIGN_KEYS, KEYS, MAX_LENGTH, NOT_NULL, SCHEMAS, TABLE_NAMES
+from carenet.sources.tables import Tables
 from tests import builders as b
 
 
@@ -139,3 +140,12 @@ def test_nightly_refresh_writes_reports_of_the_clean_tables(spark, tmp_path, mon
     done = {r.report: r for r in ingest.nightly_report_refresh(spark, small_tables(spark), str(tmp_path)).collect()}
     assert set(done) == set(wanted) and done["disease_gender_ratio"].rows == 1
     assert spark.read.parquet(done["disease_gender_ratio"].path).first().treatments == 2
+
+
+def test_prepared_tables_hold_the_cleaned_views(spark, sf001, tmp_path):
+    plain = Tables.load(spark, sf001)
+    ready = plain.prepared(str(tmp_path))
+    for view in ("treatments", "claims", "prescriptions", "lines", "current_stock"):
+        once, again = getattr(plain, view)(), getattr(ready, view)()
+        assert once.columns == again.columns
+        assert sorted(map(repr, once.collect())) == sorted(map(repr, again.collect()))
