@@ -9,6 +9,7 @@ import datetime as dt
 import hashlib
 import hmac
 import random
+import re
 import statistics
 from decimal import Decimal
 
@@ -89,6 +90,20 @@ def test_reconciliation_counts_what_left_between_the_records(spark):
     assert got[0][4] - got[0][5] == 40 - 100
 
 
+def test_reconciliation_leaves_out_records_without_a_key(spark):
+    records = []
+    for pharmacy_id, medicine_id, seq, quantity in ((1, 1, 1, 9), (1, 1, 2, 4), (1, None, 3, 8), (1, None, 4, 2), (None, 1, 5, 8), (None, 1, 6, 2), (1, 1, None, 70)):
+        records.append(keep(pharmacy_id, medicine_id, quantity, seq=seq or 7) | {"seq": seq})
+    t = bundle(spark, keep=records, treatment=[treatment(1, 1)], **_scripts((1, 1, 1, {1: 3}), (2, None, 1, {1: 3}), (3, 1, None, {1: 3})))
+    assert _rows(supply.stock_reconciliation(spark, t)) == [(1, 1, D(2023, 1, 1), D(2023, 1, 1), 0, 5, 0, 5)]
+
+
+def test_reconciliation_works_out_stock_changes_once(spark, sf001, capsys):
+    """Records and their previous ones are the only two reads of the stock table."""
+    supply.stock_reconciliation(spark, sf001).explain()
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bseq#", capsys.readouterr().out)) <= 2
+
+
 def test_reorder_rounds_up_and_counts_ninety_days(spark):
     t = bundle(spark, keep=[keep(1, 1, 4, seq=2), keep(1, 1, 900, seq=1), keep(1, 2, 4, seq=3)], pharmacy=[pharmacy(1)], medicine=[medicine(i) for i in (1, 2, 3)],
                treatment=[treatment(1, 1, 1, D(2023, 12, 31)), treatment(2, 1, 1, D(2023, 10, 3)), treatment(3, 1, 1, D(2023, 10, 2)), treatment(4, 1, 1, D(2024, 1, 1))],
