@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from carenet.operators.neighbours import with_neighbour
 from carenet.operators.sequence import assign_ids
 from carenet.plans import diseases, ingest, patients
 from carenet.plans.paths import visits
@@ -20,6 +21,27 @@ def test_assign_ids_is_dense_and_ordered(spark):
     assert [i for _, i in pairs] == list(range(11, 5011))
 
 
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("width", [1, 7, 1 << 20])
+def test_neighbours_equal_a_walk_over_each_group(spark, width, after):
+    rows = [(i * 37 % 5, i * i % 200 * 100 + i, None if i % 9 == 0 else i) for i in range(100)]
+    df = spark.createDataFrame([*rows, (None, 1, 1), (None, 2, 2), (1, None, 3)], "k int, at long, v int")
+    want, last = set(), {}
+    for k, at, v in sorted(rows, key=lambda r: r[1], reverse=after):
+        want.add((k, at, v, last.get(k)))
+        last[k] = (v,)
+    got = with_neighbour(df, ["k"], "at", ["v"], "near", after, width).collect()
+    assert {(r.k, r.at, r.v, r.near and tuple(r.near)) for r in got} == want and len(got) == len(rows)
+
+
+def test_neighbours_take_their_rows_once(spark, sf001):
+    records = Tables.load(spark, sf001).keep.dropDuplicates(["seq"])
+    near = with_neighbour(records, ["pharmacyID", "medicineID"], "seq", ["quantity"], "previous")
+    out = near.groupBy("pharmacyID").agg(F.max("updated_at"), F.sum("previous.quantity"))
+    out.collect()
+    assert _plan(out).split("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_approx_patients_within_five_percent(spark, sf001):
     approx = {(r["state"], r["year"]): r["patients"]
               for r in patients.approx_patients_by_state_year(spark, sf001).collect()}
