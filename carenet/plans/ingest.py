ingest_clean_snapshot: references are checked by value, not by moving whole rows

Symptom: the ingest shuffled more than four times what it read, as each reference to a large table sent all rows through a join.
Evidence: over 0.12 GB it wrote 544 MB of shuffle, with 7 sort-merge joins, and was stopped at 0.81 GB of disk; over 0.01 GB it wrote 50 MB and took 20 CPU seconds.
Fix: the values that no parent row has are found first, in one grouping of references and parent keys, and written. Spark then knows how many there are: few are broadcast, many are joined as before. check_foreign_keys uses the same step.
Effect: at 1 GB of input CPU 1563 -> 1430 s, shuffle 5.68 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.91 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 673 -> 503 MB; at 6 GB of input CPU 6088 -> 5760 s, shuffle 34.36 -> 20.75 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 11.46 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1278 -> 1378 s, shuffle 5.38 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.88 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 505 -> 336 MB.

@@ -41,7 +41,12 @@ def _deduplicated(t: Tables, name: str) -> DataFrame:
 
 
 def _flag(t: Tables, name: str, df: DataFrame) -> DataFrame:
-    """Add ``failed_rules``: the names of the rules a row breaks (empty if none)."""
+    """Add ``failed_rules``: the names of the rules a row breaks (empty if none).
+
+    References are checked by value: those that no parent row has are written
+    first, so that Spark knows how many there are.  While they are few, they are
+    broadcast and the table's rows stay where they are.
+    """
     checks = []
     for col in NOT_NULL.get(name, ()):
         checks.append(F.when(F.col(col).isNull(), F.lit(f"not_null:{col}")))
@@ -51,15 +56,13 @@ def _flag(t: Tables, name: str, df: DataFrame) -> DataFrame:
     for child, column, parent, pcol in FOREIGN_KEYS:
         if child != name:
             continue
-        parent_df = t.raw[parent]
-        if parent == "person":
-            parent_df = parent_df.where(F.col("patient").isNotNull())
-        flag = f"_has_{column}"
-        keys = parent_df.select(F.col(pcol).alias(flag)).where(F.col(flag).isNotNull()).distinct()
+        flag, path = f"_no_{column}", scratch_path(t.spark, f"orphans-{child}-{column}")
+        quality.orphan_values(t, child, column, parent, pcol).write.parquet(path)
+        orphans = t.spark.read.schema(df.select(F.col(column).alias("_v")).schema).parquet(path).withColumnRenamed("_v", flag)
         # Rows without a reference match nothing; a hash of the row spreads them over all tasks.
         own = F.coalesce(df[column], F.xxhash64(*[df[c] for c in t.raw[name].columns]).cast(df.schema[column].dataType))
-        df = df.join(keys, (own == keys[flag]) & df[column].isNotNull(), "left")
-        checks.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"foreign_key:{column}")))
+        df = df.join(orphans, (own == orphans[flag]) & df[column].isNotNull(), "left")
+        checks.append(F.when(F.col(flag).isNotNull(), F.lit(f"foreign_key:{column}")))
     flagged = df.withColumn("failed_rules", F.filter(F.array(*checks), lambda x: x.isNotNull()))
     return flagged.select(*t.raw[name].columns, "failed_rules")
 

@@ -111,6 +111,27 @@ def test_ingest_quarantines_rows_with_their_rules(spark, tmp_path):
         5: ["foreign_key:claimID", "foreign_key:diseaseID", "foreign_key:patientID"]}
 
 
+def _with_threshold(spark, size, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    try:
+        return job()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_are_not_shuffled_for_their_references(spark, sf001):
+    """Treatments are many and so are patients and claims, but few references have no parent row."""
+    t = Tables.load(spark, sf001)
+    plan = _with_threshold(spark, "16k", lambda: ingest._flag(t, "treatment", t.treatment)._jdf.queryExecution().executedPlan().toString())
+    assert "SortMergeJoin" not in plan
+
+
+def test_many_unknown_references_are_flagged_alike(spark):
+    t = small_tables(spark)
+    few, many = (_with_threshold(spark, size, lambda: sorted(map(repr, ingest._flag(t, "treatment", t.treatment).collect()))) for size in ("10m", "-1"))
+    assert few == many and sum("foreign_key" in row for row in few) == 3 and len(few) == 6
+
+
 def test_stopped_ingest_can_be_started_again(spark, tmp_path, monkeypatch):
     tables, path, flag = small_tables(spark), str(tmp_path / "out"), ingest._flag
 
