@@ -210,3 +210,28 @@ def test_replays_do_not_read_the_stored_log(spark, tmp_path, monkeypatch):
         patched.setattr(stock, "current_log", None)
         stock.append_stock_changes(spark, records, root)
     assert sorted(map(tuple, stock.read_stock_change_log(spark, root).collect())) == before
+
+
+def test_late_records_have_their_stored_history_read_once(spark, tmp_path, monkeypatch):
+    """Changes are worked out from rows set aside for the batch, not from the stored files."""
+    root, changes, plans = str(tmp_path / "log"), stock.stock_changes, []
+
+    def noted(records):
+        plans.append(records._jdf.queryExecution().executedPlan().toString())
+        return changes(records)
+
+    stock.append_stock_changes(spark, _keep(spark, [(1, 700), (5, 1000)]), root)
+    monkeypatch.setattr(stock, "stock_changes", noted)
+    stock.append_stock_changes(spark, _keep(spark, [(3, 100), (5, 1000), (8, 40)]), root)
+    assert len(plans) == 2 and not any("FileScan" in plan for plan in plans)
+    assert {r.seq: r.quantity for r in stock.read_stock_change_log(spark, root).collect()} == {3: -600, 5: 900, 8: -960}
+
+
+def test_records_without_a_key_are_not_logged(spark, tmp_path):
+    root, nothing = str(tmp_path / "log"), {"pharmacyID": None}
+    parts = [[keep(1, 1, 5, seq=1), keep(1, 1, 6, seq=2) | nothing], [keep(1, 1, 7, seq=4), keep(1, 1, 8, seq=5) | nothing],
+             [keep(1, 1, 9, seq=3), keep(1, 1, 1, seq=5) | nothing, keep(1, 1, 1, seq=6) | {"seq": None}]]
+    for part in parts:
+        stock.append_stock_changes(spark, bundle(spark, keep=part).keep, root)
+    log = stock.read_stock_change_log(spark, root).collect()
+    assert {r.seq: r.quantity for r in log} == {3: 4, 4: -2} and sorted(r.id for r in log) == [1, 2]
